@@ -107,10 +107,96 @@ def per_user_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def fold_columns(prev: str, days: Column) -> dict[str, Column]:
-    """Merged profile fields from a previous snapshot row (struct column ``prev``, may be
-    NULL) and a date-sorted array of daily rows (may be empty)."""
-    p = F.col(prev)
+def distinct_keep_first(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Adds ``out``: the array ``column`` without repeats, first occurrences kept in order.
+
+    Elements are sorted together with their positions (n log n), equal
+    neighbours mark the later positions as repeats, and only those positions
+    are dropped. Spark's own distinct compares struct elements pairwise, which
+    is quadratic in a long order history.
+    """
+    tmp_sorted, tmp_dups = f"_{out}_sorted", f"_{out}_dups"
+    df = df.withColumn(
+        tmp_sorted,
+        F.array_sort(F.transform(F.col(column), lambda o, i: F.struct(o.alias("o"), i.alias("i")))),
+    )
+    df = df.withColumn(
+        tmp_dups,
+        F.filter(
+            F.transform(
+                F.col(tmp_sorted),
+                lambda x, k: F.when((k > 0) & (x["o"] == F.col(tmp_sorted)[k - 1]["o"]), x["i"]),
+            ),
+            lambda i: i.isNotNull(),
+        ),
+    )
+    df = df.withColumn(
+        out,
+        F.when(
+            F.size(F.col(tmp_dups)) == 0, F.col(column)
+        ).otherwise(F.filter(F.col(column), lambda o, i: ~F.array_contains(F.col(tmp_dups), i))),
+    )
+    return df.drop(tmp_sorted, tmp_dups)
+
+
+def _preference_states(prev: Column, days: Column, prev_field: str, field: str) -> Column:
+    """The fold of a preference map after 0, 1, .. k days: k + 1 maps of hundredths.
+
+    One pass over a user's days; each snapshot day then picks its state.
+    """
+    start = F.coalesce(_to_hundredths(prev[prev_field]), _empty_hmap())
+    return F.aggregate(
+        days,
+        F.array(start),
+        lambda acc, d: F.concat(
+            acc, F.array(merge_scores(F.element_at(acc, -1), F.coalesce(d[field], _empty_hmap())))
+        ),
+    )
+
+
+def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None) -> DataFrame:
+    """Merged profile fields for each user and snapshot day.
+
+    ``joined`` has user_id, prev (struct or NULL) and days (date-sorted array).
+    ``snapshot_days`` is an array of dates to emit per user, or None for a
+    single snapshot covering every day (stamped later).
+    """
+    df = joined.select(
+        "user_id",
+        "prev",
+        "days",
+        F.coalesce(F.col("prev")["purchase_history"], _empty_history()).alias("_prior_history"),
+        _preference_states(F.col("prev"), F.col("days"), "category_preferences", "cat").alias("_cat_states"),
+        _preference_states(F.col("prev"), F.col("days"), "brand_preferences", "brand").alias("_brand_states"),
+        F.transform("days", lambda d: F.coalesce(d["orders"], _empty_history())).alias("_orders"),
+        *([snapshot_days.alias("_snapshot_days")] if snapshot_days is not None else []),
+    )
+    df = distinct_keep_first(df, "_prior_history", "_prior")
+    if snapshot_days is not None:
+        df = df.select("*", F.explode("_snapshot_days").alias("update_day")).drop("_snapshot_days")
+        df = df.withColumn("_j", F.size(F.filter("days", lambda d: d["event_date"] <= F.col("update_day"))))
+    else:
+        df = df.withColumn("_j", F.size("days"))
+    df = df.withColumn("_days", F.slice("days", 1, F.col("_j")))
+    df = df.withColumn("_new", F.flatten(F.reverse(F.slice("_orders", 1, F.col("_j")))))
+    # New orders are pairwise distinct (one per date and session, and dates differ in
+    # time); a stored order can equal one only if it is timed inside the run.
+    first_new = F.lit(start.isoformat() + " 00:00:00").cast("timestamp_ntz")
+    kept_prior = F.filter(
+        "_prior",
+        lambda o: o["order_timestamp"].isNull()
+        | (o["order_timestamp"] < first_new)
+        | ~F.array_contains(F.col("_new"), o),
+    )
+    cols = _merged_scalars(F.col("prev"), F.col("_days"))
+    cols["purchase_history"] = F.concat(F.col("_new"), kept_prior)
+    cols["category_preferences"] = to_scores(F.element_at("_cat_states", F.col("_j") + 1))
+    cols["brand_preferences"] = to_scores(F.element_at("_brand_states", F.col("_j") + 1))
+    keep = ["user_id", "days"] + (["update_day"] if snapshot_days is not None else [])
+    return df.select(*keep, *[cols[c].alias(c) for c in PROFILE_COLUMNS[1:]])
+
+
+def _merged_scalars(p: Column, days: Column) -> dict[str, Column]:
     zero = F.lit(0).cast("bigint")
 
     def total(field: str) -> Column:
@@ -121,20 +207,6 @@ def fold_columns(prev: str, days: Column) -> dict[str, Column]:
         F.lit(0).cast(DEC),
         lambda acc, d: (acc + F.coalesce(d["spend"], F.lit(0).cast(DEC))).cast(DEC),
     )
-    history = F.array_distinct(
-        F.concat(
-            F.flatten(F.reverse(F.transform(days, lambda d: F.coalesce(d["orders"], _empty_history())))),
-            F.coalesce(p["purchase_history"], _empty_history()),
-        )
-    )
-
-    def prefs(prev_field: str, field: str) -> Column:
-        start = F.coalesce(_to_hundredths(p[prev_field]), _empty_hmap())
-        folded = F.aggregate(
-            days, start, lambda acc, d: merge_scores(acc, F.coalesce(d[field], _empty_hmap()))
-        )
-        return to_scores(folded)
-
     return {
         "first_visit_timestamp": F.least(
             p["first_visit_timestamp"], F.array_min(F.transform(days, lambda d: d["first_visit_timestamp"]))
@@ -151,9 +223,6 @@ def fold_columns(prev: str, days: Column) -> dict[str, Column]:
         "total_visits": F.coalesce(p["total_visits"], zero) + total("total_visits"),
         "total_items_purchased": F.coalesce(p["total_items_purchased"], zero) + total("items"),
         "total_spend": (F.coalesce(p["total_spend"].cast(DEC), F.lit(0).cast(DEC)) + spend).cast("double"),
-        "purchase_history": history,
-        "category_preferences": prefs("category_preferences", "cat"),
-        "brand_preferences": prefs("brand_preferences", "brand"),
     }
 
 
@@ -235,11 +304,8 @@ def _joined(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date
 def merge_profiles(previous: DataFrame, clicks: DataFrame, day) -> DataFrame:
     """The previous snapshot merged with one day's click profile; every row gets ``day``."""
     d = as_date(day)
-    joined = _joined(previous, clicks, d, d)
-    cols = fold_columns("prev", F.col("days"))
-    return joined.select(
-        "user_id", *[cols[c].alias(c) for c in PROFILE_COLUMNS[1:]], F.lit(d).alias("update_day")
-    )
+    merged = _fold_frame(_joined(previous, clicks, d, d), d, None)
+    return merged.select(*PROFILE_COLUMNS, F.lit(d).alias("update_day"))
 
 
 def fold_profiles(
@@ -272,30 +338,19 @@ def fold_profiles(
     if every_day:
         # A user exists from the start (known before) or from the first day with clicks.
         first = F.when(F.col("prev").isNotNull(), F.lit(s)).otherwise(F.col("days")[0]["event_date"])
-        joined = joined.select(
-            "user_id", "prev", "days",
-            F.explode(F.sequence(first, F.lit(e), F.expr("INTERVAL 1 DAY"))).alias("update_day"),
-        )
-        days = F.filter(F.col("days"), lambda d: d["event_date"] <= F.col("update_day"))
+        merged = _fold_frame(joined, s, F.sequence(first, F.lit(e), F.expr("INTERVAL 1 DAY")))
     else:
-        joined = joined.withColumn("update_day", F.lit(e))
-        days = F.col("days")
+        merged = _fold_frame(joined, s, None).withColumn("update_day", F.lit(e))
 
-    merged = fold_columns("prev", days)
-    labels = label_columns(merged, F.col("update_day"), tiers, churn)
-    out = {**merged, **labels}
+    out = {c: F.col(c) for c in PROFILE_COLUMNS[1:]}
+    out.update(label_columns(out, F.col("update_day"), tiers, churn))
     if bootstrap:
         # The first day of a first run is not merged and uses the first-run limits.
-        raw = raw_day_columns(days[0])
+        raw = raw_day_columns(F.col("days")[0])
         raw_labels = label_columns(raw, F.col("update_day"), first_tiers, churn)
         is_raw = F.col("update_day") == F.lit(s)
-        out = {
-            c: F.when(is_raw, {**raw, **raw_labels}[c]).otherwise(out[c])
-            for c in out
-        }
-    return joined.select(
-        "user_id", *[out[c].alias(c) for c in LABELLED_COLUMNS[1:-1]], "update_day"
-    )
+        out = {c: F.when(is_raw, {**raw, **raw_labels}[c]).otherwise(out[c]) for c in out}
+    return merged.select("user_id", *[out[c].alias(c) for c in LABELLED_COLUMNS[1:-1]], "update_day")
 
 
 def clicks_profile_schema():
