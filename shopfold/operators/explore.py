@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfold import config
@@ -29,19 +29,47 @@ def _check_page(page: int, size: int) -> int:
     return (page - 1) * size
 
 
-def page_profiles(profiles: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
-    """One page of profiles in ascending user_id, with the 1-based position in the whole order.
+# Pages that end within this many rows are cut with a top-k sort; deeper pages
+# number every key by range partitions instead of sending the rows before the
+# page to one task.
+TOP_K_ROWS = 10_000
+
+
+def numbered_page(keys: DataFrame, key: str, skip: int, size: int) -> DataFrame:
+    """Rows (key, position) of positions skip+1 .. skip+size in ascending ``key`` order.
 
-    The sort keeps only offset + size rows per task (a top-k), and the window
-    that numbers the page runs over at most ``size`` rows.
+    ``keys`` holds distinct, non-NULL keys.
     """
-    skip = _check_page(page, size)
-    rows = profiles.select("user_id").orderBy("user_id").offset(skip).limit(size)
-    return rows.select(
-        "user_id", (F.row_number().over(Window.orderBy("user_id")) + F.lit(skip)).cast("bigint").alias("position")
+    if skip + size <= TOP_K_ROWS:
+        top = keys.select(key).orderBy(key).limit(skip + size)
+        ordered = top.agg(F.sort_array(F.collect_list(key)).alias("_keys"))
+        return ordered.select(F.posexplode("_keys").alias("_pos", key)).where(F.col("_pos") >= skip).select(
+            key, (F.col("_pos") + 1).cast("bigint").alias("position")
+        )
+    # Range-partition and sort, then pin the partitioning with a reliable checkpoint
+    # so that partition ids and row ids are stable across the two passes below.
+    ranged = keys.select(key).repartitionByRange(key).sortWithinPartitions(key).checkpoint()
+    tagged = ranged.select(key, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_rid"))
+    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += n
+    start = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    # Within a partition, monotonically_increasing_id is the partition id shifted by 33 bits plus the row index.
+    local = F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    position = (start + local + 1).cast("bigint")
+    return tagged.select(key, position.alias("position")).where(
+        (F.col("position") > skip) & (F.col("position") <= skip + size)
     )
 
 
+def page_profiles(profiles: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
+    """One page of profiles in ascending user_id, with the 1-based position in the whole order."""
+    skip = _check_page(page, size)
+    return numbered_page(profiles.select("user_id").where(F.col("user_id").isNotNull()), "user_id", skip, size)
+
+
 def flatten_orders(profiles: DataFrame) -> DataFrame:
     """One row per order item with 1-based order and item positions."""
     orders = profiles.select("user_id", F.posexplode("purchase_history").alias("op", "o"))
@@ -81,7 +109,9 @@ def segment_profile_page(
     """One page of the chosen segments' members (by user_id) that have a profile, with
     segment names, tier, churn band, spend, the audience total and the page count."""
     skip = _check_page(page, size)
-    candidates = chosen_members(members, segment_ids).distinct().orderBy("user_id").offset(skip).limit(size)
+    candidates = numbered_page(chosen_members(members, segment_ids).distinct(), "user_id", skip, size).select(
+        "user_id"
+    )
     totals = audience_size(profiles, members, segment_ids, size).first()
     names = segment_name_lists(members.join(candidates, "user_id", "left_semi"), segments)
     rows = (

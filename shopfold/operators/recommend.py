@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfold import config
@@ -55,10 +55,11 @@ def popular_products(clicks: DataFrame, day, k: int = config.RECOMMENDATIONS) ->
         .agg(F.count(F.lit(1)).alias("events"))
     )
     top = counts.orderBy(F.desc("events"), "product_id").limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc("events"), "product_id")).cast("int").alias("product_rank"),
-        "product_id",
-        "events",
+    ranked = top.agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("events")).alias("neg"), "product_id", "events"))).alias("r")
+    )
+    return ranked.select(F.posexplode("r").alias("pos", "p")).select(
+        (F.col("pos") + 1).cast("int").alias("product_rank"), F.col("p.product_id"), F.col("p.events")
     )
 
 

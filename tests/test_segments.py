@@ -270,3 +270,14 @@ def test_strict_mode_applies_every_and_rule_and_rejects_bad_rules(spark, four):
                       strict=True) == [1]
     with pytest.raises(ValueError):
         members_of(spark, four, [("churn_risk", "=", "High", None)], strict=True)
+
+
+def test_deep_pages_number_by_range_partitions(spark, unified, monkeypatch):
+    df, rows = unified
+    ids = sorted(r["user_id"] for r in rows)
+    shallow = [(r.user_id, r.position) for r in explore.page_profiles(df, 7, 10).orderBy("position").collect()]
+    monkeypatch.setattr(explore, "TOP_K_ROWS", 0)
+    deep = [(r.user_id, r.position) for r in explore.page_profiles(df, 7, 10).orderBy("position").collect()]
+    assert shallow == deep == [(u, 61 + i) for i, u in enumerate(ids[60:70])]
+    last = explore.page_profiles(df, len(ids) // 10 + 1, 10).collect()
+    assert len(last) == len(ids) % 10
