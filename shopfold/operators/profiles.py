@@ -154,12 +154,17 @@ def _preference_states(prev: Column, days: Column, prev_field: str, field: str)
     )
 
 
-def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None) -> DataFrame:
+def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None,
+                bootstrap: bool = False) -> DataFrame:
     """Merged profile fields for each user and snapshot day.
 
     ``joined`` has user_id, prev (struct or NULL) and days (date-sorted array).
-    ``snapshot_days`` is an array of dates to emit per user, or None for a
-    single snapshot covering every day (stamped later).
+    ``snapshot_days`` is an array of dates to emit per user, or None for one
+    snapshot covering every day (stamped by the caller). All per-day values are
+    built on the user's row and then unnested, so an emitted row carries only
+    its own snapshot, never the user's whole state. With ``bootstrap`` the
+    start day (or the single snapshot) is the unmerged daily profile, which
+    ``_raw`` marks.
     """
     df = joined.select(
         "user_id",
@@ -172,28 +177,36 @@ def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None)
         *([snapshot_days.alias("_snapshot_days")] if snapshot_days is not None else []),
     )
     df = distinct_keep_first(df, "_prior_history", "_prior")
-    if snapshot_days is not None:
-        df = df.select("*", F.explode("_snapshot_days").alias("update_day")).drop("_snapshot_days")
-        df = df.withColumn("_j", F.size(F.filter("days", lambda d: d["event_date"] <= F.col("update_day"))))
-    else:
-        df = df.withColumn("_j", F.size("days"))
-    df = df.withColumn("_days", F.slice("days", 1, F.col("_j")))
-    df = df.withColumn("_new", F.flatten(F.reverse(F.slice("_orders", 1, F.col("_j")))))
     # New orders are pairwise distinct (one per date and session, and dates differ in
     # time); a stored order can equal one only if it is timed inside the run.
     first_new = F.lit(start.isoformat() + " 00:00:00").cast("timestamp_ntz")
-    kept_prior = F.filter(
-        "_prior",
-        lambda o: o["order_timestamp"].isNull()
-        | (o["order_timestamp"] < first_new)
-        | ~F.array_contains(F.col("_new"), o),
-    )
-    cols = _merged_scalars(F.col("prev"), F.col("_days"))
-    cols["purchase_history"] = F.concat(F.col("_new"), kept_prior)
-    cols["category_preferences"] = to_scores(F.element_at("_cat_states", F.col("_j") + 1))
-    cols["brand_preferences"] = to_scores(F.element_at("_brand_states", F.col("_j") + 1))
-    keep = ["user_id", "days"] + (["update_day"] if snapshot_days is not None else [])
-    return df.select(*keep, *[cols[c].alias(c) for c in PROFILE_COLUMNS[1:]])
+
+    def snapshot(day: Column | None) -> Column:
+        j = F.size("days") if day is None else F.size(F.filter("days", lambda d: d["event_date"] <= day))
+        days_j = F.slice("days", 1, j)
+        new = F.flatten(F.reverse(F.slice("_orders", 1, j)))
+        kept_prior = F.filter(
+            "_prior",
+            lambda o: o["order_timestamp"].isNull() | (o["order_timestamp"] < first_new) | ~F.array_contains(new, o),
+        )
+        cols = _merged_scalars(F.col("prev"), days_j)
+        cols["purchase_history"] = F.concat(new, kept_prior)
+        cols["category_preferences"] = to_scores(F.element_at("_cat_states", j + 1))
+        cols["brand_preferences"] = to_scores(F.element_at("_brand_states", j + 1))
+        is_raw = F.lit(False)
+        if bootstrap:
+            is_raw = F.lit(True) if day is None else day == F.lit(start)
+            raw = raw_day_columns(F.col("days")[0])
+            cols = {c: F.when(is_raw, raw[c]).otherwise(cols[c]) for c in cols}
+        fields = [cols[c].alias(c) for c in PROFILE_COLUMNS[1:]] + [is_raw.alias("_raw")]
+        if day is not None:
+            fields.append(day.alias("update_day"))
+        return F.struct(*fields)
+
+    if snapshot_days is None:
+        return df.select("user_id", snapshot(None).alias("_s")).select("user_id", "_s.*")
+    per_day = F.transform("_snapshot_days", lambda d: snapshot(d))
+    return df.select("user_id", F.inline(per_day))
 
 
 def _merged_scalars(p: Column, days: Column) -> dict[str, Column]:
@@ -338,19 +351,16 @@ def fold_profiles(
     if every_day:
         # A user exists from the start (known before) or from the first day with clicks.
         first = F.when(F.col("prev").isNotNull(), F.lit(s)).otherwise(F.col("days")[0]["event_date"])
-        merged = _fold_frame(joined, s, F.sequence(first, F.lit(e), F.expr("INTERVAL 1 DAY")))
+        merged = _fold_frame(joined, s, F.sequence(first, F.lit(e), F.expr("INTERVAL 1 DAY")), bootstrap)
     else:
-        merged = _fold_frame(joined, s, None).withColumn("update_day", F.lit(e))
-
-    out = {c: F.col(c) for c in PROFILE_COLUMNS[1:]}
-    out.update(label_columns(out, F.col("update_day"), tiers, churn))
-    if bootstrap:
-        # The first day of a first run is not merged and uses the first-run limits.
-        raw = raw_day_columns(F.col("days")[0])
-        raw_labels = label_columns(raw, F.col("update_day"), first_tiers, churn)
-        is_raw = F.col("update_day") == F.lit(s)
-        out = {c: F.when(is_raw, {**raw, **raw_labels}[c]).otherwise(out[c]) for c in out}
-    return merged.select("user_id", *[out[c].alias(c) for c in LABELLED_COLUMNS[1:-1]], "update_day")
+        merged = _fold_frame(joined, s, None, bootstrap and s == e).withColumn("update_day", F.lit(e))
+
+    cols = {c: F.col(c) for c in PROFILE_COLUMNS[1:]}
+    daily = label_columns(cols, F.col("update_day"), tiers, churn)
+    first_run = label_columns(cols, F.col("update_day"), first_tiers, churn)
+    labels = {c: F.when(F.col("_raw"), first_run[c]).otherwise(daily[c]) for c in daily}
+    return merged.select("user_id", *PROFILE_COLUMNS[1:], *[labels[c].alias(c) for c in ("segments", "churn_risk")],
+                         "update_day")
 
 
 def clicks_profile_schema():
