@@ -18,6 +18,10 @@ from shopfold.functions.cleaning import money
 from shopfold.functions.weights import event_weight
 
 DEC = "decimal(38,2)"
+ORDERS_TYPE = (
+    "array<struct<order_id:string,order_timestamp:timestamp_ntz,total_amount:double,"
+    "items:array<struct<product_id:bigint,quantity:bigint,price:double>>>>"
+)
 
 
 def as_date(value) -> dt.date:
@@ -265,24 +269,33 @@ def brand_preferences(clicks: DataFrame, day) -> DataFrame:
 # ---------------------------------------------------------------- daily rows
 
 
-def daily_rows(clicks: DataFrame, start=None, end=None) -> DataFrame:
+def daily_rows(clicks: DataFrame, start=None, end=None, nested: bool = True) -> DataFrame:
     """One row per user and date holding everything a profile folds in.
 
     Columns: user_id, event_date, the four times, total_visits, items and
     spend (NULL without purchases; spend exact and rounded to a whole number),
     orders (NULL without purchases), cat and brand (maps of hundredths).
     All three inputs are partitioned by (user_id, event_date), so the joins
-    reuse that partitioning.
+    reuse that partitioning. Without ``nested`` only the activity aggregate runs
+    and orders, cat and brand are NULL (for reports that need only totals).
     """
     base = user_clicks(clicks, start, end)
     activity = activity_totals(base)
-    orders = day_orders(session_orders(base))
-    prefs = day_preferences(base)
     items = F.when(F.col("purchases") > 0, F.col("purchases"))
     spend = F.when(F.col("purchases") > 0, F.round(F.col("spend"), 0).cast(DEC))
+    if nested:
+        orders = day_orders(session_orders(base))
+        prefs = day_preferences(base)
+        joined = activity.join(orders, ["user_id", "event_date"], "left").join(prefs, ["user_id", "event_date"], "left")
+    else:
+        joined = activity.select(
+            "*",
+            F.lit(None).cast(ORDERS_TYPE).alias("orders"),
+            F.lit(None).cast("map<string,bigint>").alias("cat"),
+            F.lit(None).cast("map<string,bigint>").alias("brand"),
+        )
     return (
-        activity.join(orders, ["user_id", "event_date"], "left")
-        .join(prefs, ["user_id", "event_date"], "left")
+        joined
         .select(
             "user_id",
             "event_date",

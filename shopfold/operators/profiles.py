@@ -24,7 +24,7 @@ from shopfold import config
 from shopfold.config import ChurnLimits, TierLimits
 from shopfold.functions.cleaning import hundredths
 from shopfold.functions.labels import churn_risk_label, value_tier_label
-from shopfold.operators.daily import DEC, as_date, daily_rows, to_scores
+from shopfold.operators.daily import DEC, ORDERS_TYPE, as_date, daily_rows, to_scores
 
 PROFILE_COLUMNS = [
     "user_id",
@@ -302,9 +302,10 @@ def first_day_profiles(
                        labels["churn_risk"].alias("churn_risk"), "update_day")
 
 
-def _joined(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def _joined(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date,
+            nested: bool = True) -> DataFrame:
     """Per-user daily arrays fully joined with the previous snapshot (as struct ``prev``)."""
-    days = per_user_days(daily_rows(clicks, start, end))
+    days = per_user_days(daily_rows(clicks, start, end, nested))
     prev = previous.select(
         "user_id",
         F.struct(*[c for c in PROFILE_COLUMNS[1:]]).alias("prev"),
@@ -363,6 +364,31 @@ def fold_profiles(
                          "update_day")
 
 
+def lifetime_totals(
+    previous: DataFrame,
+    clicks: DataFrame,
+    start,
+    end,
+    tiers: TierLimits = config.DAILY_TIERS,
+    churn: ChurnLimits = config.DEFAULT_CHURN,
+) -> DataFrame:
+    """The labelled snapshot of ``end`` without order histories and preference maps.
+
+    Equal to those columns of ``fold_profiles(previous, clicks, start, end)``,
+    but it aggregates only activity and totals: one scan and no nested values.
+    """
+    s, e = as_date(start), as_date(end)
+    joined = _joined(previous.select(*PROFILE_COLUMNS[:8]).select(
+        "*",
+        F.lit(None).cast(ORDERS_TYPE).alias("purchase_history"),
+        F.lit(None).cast("map<string,double>").alias("category_preferences"),
+        F.lit(None).cast("map<string,double>").alias("brand_preferences"),
+    ), clicks, s, e, nested=False)
+    cols = _merged_scalars(F.col("prev"), F.col("days"))
+    cols.update(label_columns(cols, F.lit(e), tiers, churn))
+    return joined.select("user_id", *[cols[c].alias(c) for c in cols], F.lit(e).alias("update_day"))
+
+
 def clicks_profile_schema():
     from shopfold.schemas import CLICK_PROFILE
 

@@ -124,8 +124,12 @@ def lifetime_profiles(spark: SparkSession, root: str, as_of=LAST_DAY, prior_day=
     )
 
 
-def tier_churn_summary(spark: SparkSession, root: str, as_of=LAST_DAY) -> DataFrame:
-    return profiles.tier_churn_summary(lifetime_profiles(spark, root, as_of))
+def tier_churn_summary(spark: SparkSession, root: str, as_of=LAST_DAY, prior_day=PRIOR_DAY) -> DataFrame:
+    """Only totals and labels are needed, so the fold skips histories and preferences."""
+    totals = profiles.lifetime_totals(
+        tables.prior_profiles(spark, root), tables.clicks(spark, root), _next(prior_day), as_of
+    )
+    return profiles.tier_churn_summary(totals)
 
 
 def flatten_orders(spark: SparkSession, root: str) -> DataFrame:
