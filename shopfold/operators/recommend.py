@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shopfold import config
 from shopfold.functions.weights import event_weight
 from shopfold.operators.daily import between_days, user_clicks
+from shopfold.session import shared_dir
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # Product factors shipped to executors at once; larger catalogues go in several chunks.
@@ -91,11 +92,20 @@ def train_recommender(
     max_iter: int = config.ALS_MAX_ITER,
     reg_param: float = config.ALS_REG_PARAM,
     seed: int = config.ALS_SEED,
+    blocks: int | None = None,
 ) -> ALSModel | None:
-    """Explicit-feedback, non-negative ALS; None when there is nothing to train on."""
+    """Explicit-feedback, non-negative ALS; None when there is nothing to train on.
+
+    ``blocks`` (user and item blocks, ALS's unit of parallelism) defaults to the
+    session's default parallelism. Iterations checkpoint into the shared
+    checkpoint folder, so a lost executor does not replay the whole lineage.
+    """
     if ratings.isEmpty():
         return None
     _check_int32(ratings)
+    spark = ratings.sparkSession
+    shared_dir(spark)
+    blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     data = ratings.select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("product_id").cast("int").alias("product_id"),
@@ -109,6 +119,9 @@ def train_recommender(
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        checkpointInterval=5,
         userCol="user_id",
         itemCol="product_id",
         ratingCol="rating",

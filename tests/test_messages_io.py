@@ -174,3 +174,13 @@ def test_stream_restart_lands_each_record_once(spark, tables_dir, tmp_path):
     late = landed.where("_corrupt_record IS NULL").select(
         (F.col("day") == F.dayofmonth("event_time")) & (F.col("month") == F.month("event_time"))).distinct()
     assert [r[0] for r in late.collect()] == [True]
+
+
+def test_non_object_payloads_are_kept_as_text(spark):
+    # Made-up payloads: JSON that is not an object, blank text, and a valid object.
+    payloads = ["[1,2]", '"text"', "null", "123", "", "   ", '{"event_type": "view"}']
+    msgs = message_frame(spark, [("logs_data_1", p) for p in payloads])
+    got = messages.decode_clicks(msgs).orderBy("offset").collect()
+    for row, payload in zip(got[:-1], payloads[:-1]):
+        assert row._corrupt_record == payload and row.event_type is None
+    assert got[-1]._corrupt_record is None and got[-1].event_type == "view"

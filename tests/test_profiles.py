@@ -161,3 +161,13 @@ def test_rerun_of_a_day_is_idempotent(spark, tables_dir, tmp_path):
     once = rows(profile_jobs.advance_day(clicks, root, "2023-10-01"))
     twice = rows(profile_jobs.advance_day(clicks, root, "2023-10-01"))
     assert once == twice
+
+
+def test_totals_fold_equals_the_full_fold(spark, tables_dir):
+    clicks = tables.clicks(spark, tables_dir)
+    prior = tables.prior_profiles(spark, tables_dir)
+    cols = ["user_id", "first_visit_timestamp", "last_visit_timestamp", "last_purchase_date", "last_active_date",
+            "total_visits", "total_items_purchased", "total_spend", "segments", "churn_risk", "update_day"]
+    full = profiles.fold_profiles(prior, clicks, "2023-10-01", "2023-11-30").select(*cols)
+    totals = profiles.lifetime_totals(prior, clicks, "2023-10-01", "2023-11-30").select(*cols)
+    assert rows(full) == rows(totals)
