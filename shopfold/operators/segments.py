@@ -29,6 +29,23 @@ log = logging.getLogger("shopfold.segments")
 MAX_RULES = 100_000
 
 
+def segment_ids(segments: DataFrame, active_only: bool = False) -> list[int]:
+    """Ids of the defined (or only the active) segments; definitions are few, and a
+    table beyond MAX_RULES rows is refused rather than pulled onto the driver."""
+    rows = segments.where(F.col("is_active") == F.lit(True)) if active_only else segments
+    ids = [r["segment_id"] for r in rows.select("segment_id").limit(MAX_RULES + 1).collect()]
+    if len(ids) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} segments; refusing to collect them on the driver")
+    return sorted(i for i in ids if i is not None)
+
+
+def segment_names(segments: DataFrame) -> dict[int, str]:
+    rows = segments.select("segment_id", "segment_name").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} segments; refusing to collect them on the driver")
+    return {r["segment_id"]: r["segment_name"] for r in rows if r["segment_id"] is not None}
+
+
 def load_rules(rules: DataFrame) -> list:
     rows = rules.select("rule_id", "segment_id", "field", "operator", "value", "logic").limit(MAX_RULES + 1)
     collected = rows.collect()
@@ -90,19 +107,16 @@ def filter_by_rules(profiles: DataFrame, rules: DataFrame, strict: bool = False)
     return _emit(profiles, sorted(preds.items()), "segment_id")
 
 
-def evaluated_segments(segments: DataFrame, rules: DataFrame) -> DataFrame:
+def evaluated_segments(segments: DataFrame, rules: DataFrame) -> list[int]:
     """Ids of active segments that have at least one rule."""
-    active = segments.where(F.col("is_active") == F.lit(True)).select("segment_id")
-    return active.join(rules.select("segment_id").distinct(), "segment_id", "left_semi")
+    with_rules = {r.segment_id for r in load_rules(rules)}
+    return [i for i in segment_ids(segments, active_only=True) if i in with_rules]
 
 
 def assign_segments(profiles: DataFrame, segments: DataFrame, rules: DataFrame, at,
                     strict: bool = False) -> DataFrame:
     """New members (user_id, segment_id, assigned_at) of every active segment with rules."""
-    active_ids = {
-        r["segment_id"]
-        for r in segments.where(F.col("is_active") == F.lit(True)).select("segment_id").limit(MAX_RULES + 1).collect()
-    }
+    active_ids = set(segment_ids(segments, active_only=True))
     profiles = scrub_non_finite(profiles)
     preds = segment_predicates(profiles, rules, strict, segment_ids=active_ids)
     if isinstance(at, str):
@@ -121,18 +135,23 @@ def insert_new_members(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def refresh_memberships(stored: DataFrame, candidates: DataFrame, evaluated: DataFrame) -> DataFrame:
-    """Members of ``evaluated`` segments replaced by the candidates; others kept as stored."""
-    kept = stored.join(evaluated.select("segment_id"), "segment_id", "left_anti")
+def refresh_memberships(stored: DataFrame, candidates: DataFrame, evaluated) -> DataFrame:
+    """Members of the ``evaluated`` segment ids replaced by the candidates; others kept.
+
+    The ids are a short list, so stored rows are filtered in place: no join on
+    segment_id, whose values can be very unevenly filled.
+    """
+    ids = [int(i) for i in evaluated]
+    kept = stored.where(~F.coalesce(F.col("segment_id").isin(ids), F.lit(False))) if ids else stored
     return kept.select("user_id", "segment_id", "assigned_at").unionByName(
         candidates.select("user_id", "segment_id", "assigned_at")
     )
 
 
 def prune_memberships(members: DataFrame, segments: DataFrame) -> DataFrame:
-    """Members of segments that exist and are active."""
-    active = segments.where(F.col("is_active") == F.lit(True)).select("segment_id")
-    return members.join(active, "segment_id", "left_semi").select("user_id", "segment_id", "assigned_at")
+    """Members of segments that exist and are active (a filter on the short id list)."""
+    active = segment_ids(segments, active_only=True)
+    return members.where(F.col("segment_id").isin(active)).select("user_id", "segment_id", "assigned_at")
 
 
 def user_segment_lists(members: DataFrame) -> DataFrame:
@@ -144,17 +163,19 @@ def user_segment_lists(members: DataFrame) -> DataFrame:
 
 def segment_name_lists(members: DataFrame, segments: DataFrame, unknown: str = "Unknown") -> DataFrame:
     """Per user: sorted segment ids and their names joined by ", " (``unknown`` for ids
-    missing from the definitions)."""
-    pairs = members.select("user_id", "segment_id").where(F.col("user_id").isNotNull()).distinct()
-    named = pairs.join(segments.select("segment_id", "segment_name"), "segment_id", "left")
-    return named.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("segment_id", F.coalesce("segment_name", F.lit(unknown)).alias("n"))))
-        .alias("s")
-    ).select(
-        "user_id",
-        F.transform("s", lambda x: x["segment_id"]).alias("segments_list"),
-        F.array_join(F.transform("s", lambda x: x["n"]), ", ").alias("segment_names"),
+    missing from the definitions).
+
+    Names come from a literal map of the (few) definitions, so members are never
+    joined on segment_id.
+    """
+    names = segment_names(segments)
+    entries = [x for i, n in sorted(names.items()) for x in (F.lit(i).cast("bigint"), F.lit(n))]
+    lookup = F.create_map(*entries) if entries else F.create_map().cast("map<bigint,string>")
+    lists = members.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.array_sort(F.collect_set("segment_id")).alias("segments_list")
     )
+    label = F.transform("segments_list", lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(unknown)))
+    return lists.select("user_id", "segments_list", F.array_join(label, ", ").alias("segment_names"))
 
 
 def attach_segments(profiles: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
