@@ -219,3 +219,15 @@ def segment_sizes(members: DataFrame, segments: DataFrame) -> DataFrame:
     return segments.select("segment_id", "segment_name", "is_active").join(counts, "segment_id", "left").select(
         "segment_id", "segment_name", "is_active", F.coalesce("members", F.lit(0).cast("bigint")).alias("members")
     )
+
+
+def membership_changes(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Rows (segment_id, user_id, change) for pairs that joined or left in a refresh.
+
+    Pairs present on both sides (re-stamped or not) are unchanged and give no row.
+    """
+    before = stored.select("user_id", "segment_id").distinct().withColumn("_before", F.lit(True))
+    after = refreshed.select("user_id", "segment_id").distinct().withColumn("_after", F.lit(True))
+    both = before.join(after, ["user_id", "segment_id"], "full")
+    change = F.when(F.col("_before").isNull(), F.lit("joined")).when(F.col("_after").isNull(), F.lit("left"))
+    return both.select("segment_id", "user_id", change.alias("change")).where(F.col("change").isNotNull())

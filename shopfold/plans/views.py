@@ -255,6 +255,11 @@ def refresh_memberships(spark: SparkSession, root: str, as_of=SERVING_DAY, at=AS
     )
 
 
+def segment_membership_changes(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASSIGN_AT) -> DataFrame:
+    """Users who joined or left each segment in the refresh, for auditing rule edits."""
+    return segments.membership_changes(tables.memberships(spark, root), refresh_memberships(spark, root, as_of, at))
+
+
 def prune_memberships(spark: SparkSession, root: str) -> DataFrame:
     return segments.prune_memberships(tables.memberships(spark, root), tables.segment_defs(spark, root))
 

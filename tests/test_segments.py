@@ -281,3 +281,13 @@ def test_deep_pages_number_by_range_partitions(spark, unified, monkeypatch):
     assert shallow == deep == [(u, 61 + i) for i, u in enumerate(ids[60:70])]
     last = explore.page_profiles(df, len(ids) // 10 + 1, 10).collect()
     assert len(last) == len(ids) % 10
+
+
+def test_membership_changes(spark, tables_dir):
+    stored = tables.memberships(spark, tables_dir)
+    refreshed = views.refresh_memberships(spark, tables_dir)
+    before = {(r.segment_id, r.user_id) for r in stored.collect()}
+    after = {(r.segment_id, r.user_id) for r in refreshed.collect()}
+    got = {(r.segment_id, r.user_id, r.change) for r in segments.membership_changes(stored, refreshed).collect()}
+    want = {(s, u, "joined") for s, u in after - before} | {(s, u, "left") for s, u in before - after}
+    assert got == want
