@@ -129,16 +129,22 @@ def purchase_totals(clicks: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- orders
 
 
-def order_lines(clicks: DataFrame, exact: bool = False) -> DataFrame:
+def order_lines(clicks: DataFrame, exact: bool = False, by_day: bool = False) -> DataFrame:
     """Per user, date, session and product: units bought, rounded unit price, first time.
 
     The unit price is the price of the earliest purchase row (lowest on a tie),
     rounded half up to a whole number. With ``exact`` the price stays a decimal.
+    With ``by_day`` the purchase rows are first partitioned by (user, date): lines,
+    sessions and days then group within that partitioning, one shuffle for the
+    three levels (purchases are few, and their lines rarely combine map-side).
     """
     et = F.col("event_time")
     price = money(F.col("price"))
+    purchases = _with_date(user_clicks(clicks).where(F.col("event_type") == config.PURCHASE))
+    if by_day:
+        purchases = purchases.repartition("user_id", "event_date")
     lines = (
-        _with_date(user_clicks(clicks).where(F.col("event_type") == config.PURCHASE))
+        purchases
         .groupBy(
             "user_id",
             F.col("event_date").alias("order_date"),
@@ -160,14 +166,14 @@ def order_lines(clicks: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
-def session_orders(clicks: DataFrame) -> DataFrame:
+def session_orders(clicks: DataFrame, by_day: bool = False) -> DataFrame:
     """One order per user, date and session with purchases: time, exact total and items.
 
     Items are sorted by product id (NULL first); the total is the sum of
     quantity times rounded price, rounded half up to two places.
     """
     return (
-        order_lines(clicks, exact=True)
+        order_lines(clicks, exact=True, by_day=by_day)
         .groupBy("user_id", "order_date", "order_id")
         .agg(
             F.min("first_purchase_time").alias("order_timestamp"),
@@ -205,7 +211,7 @@ def day_orders(orders: DataFrame) -> DataFrame:
 
 def purchase_history(clicks: DataFrame, day) -> DataFrame:
     """Per buyer, the orders of one day nested in the order the profile stores them."""
-    return day_orders(session_orders(user_clicks(clicks, day, day))).select(
+    return day_orders(session_orders(user_clicks(clicks, day, day), by_day=True)).select(
         "user_id", F.col("orders").alias("purchase_history")
     )
 
@@ -284,7 +290,7 @@ def daily_rows(clicks: DataFrame, start=None, end=None, nested: bool = True) ->
     items = F.when(F.col("purchases") > 0, F.col("purchases"))
     spend = F.when(F.col("purchases") > 0, F.round(F.col("spend"), 0).cast(DEC))
     if nested:
-        orders = day_orders(session_orders(base))
+        orders = day_orders(session_orders(base, by_day=True))
         prefs = day_preferences(base)
         joined = activity.join(orders, ["user_id", "event_date"], "left").join(prefs, ["user_id", "event_date"], "left")
     else:
