@@ -275,26 +275,73 @@ def brand_preferences(clicks: DataFrame, day) -> DataFrame:
 # ---------------------------------------------------------------- daily rows
 
 
+def activity_and_preferences(clicks: DataFrame, label: str = config.MISSING_KEY) -> DataFrame:
+    """Per user and date: the activity totals and both preference maps, from one scan.
+
+    Each click is tagged three ways (its session, its category key, its brand
+    key) and one partial aggregation groups all three kinds of key; a second
+    aggregation per (user, date) folds sessions into totals and keys into maps.
+    That is two shuffles for what separate aggregates would do in four, and
+    one read of the clicks instead of two.
+    """
+    et = F.col("event_time")
+    kind = F.col("event_type")
+    weight = event_weight(kind, config.PREFERENCE_WEIGHTS).cast("bigint")
+    tags = F.array(
+        F.struct(F.lit(0).alias("grain"), F.col("user_session").alias("g")),
+        F.struct(F.lit(1).alias("grain"), F.coalesce("category_code", F.lit(label)).alias("g")),
+        F.struct(F.lit(2).alias("grain"), F.coalesce("brand", F.lit(label)).alias("g")),
+    )
+    rows = _with_date(clicks).select(
+        "user_id", "event_date", "event_time", "event_type", money(F.col("price")).alias("price"),
+        weight.alias("w"), F.inline(tags),
+    )
+    session = F.col("grain") == 0
+    purchase = session & (kind == config.PURCHASE)
+    first = rows.groupBy("user_id", "event_date", "grain", "g").agg(
+        F.min(F.when(session, et)).alias("fv"),
+        F.max(F.when(session, et)).alias("lv"),
+        F.max(F.when(purchase, et)).alias("lp"),
+        F.max(F.when(session & kind.isin(config.VIEW, config.CART), et)).alias("la"),
+        F.count_if(purchase).alias("purchases"),
+        F.sum(F.when(purchase, F.col("price"))).alias("spend"),
+        F.sum(F.when(~session, F.col("w"))).alias("h"),
+    )
+
+    def entries(grain: int) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("grain") == grain, F.struct("g", "h"))))
+
+    return first.groupBy("user_id", "event_date").agg(
+        F.min("fv").alias("first_visit_timestamp"),
+        F.max("lv").alias("last_visit_timestamp"),
+        F.max("lp").alias("last_purchase_date"),
+        F.max("la").alias("last_active_date"),
+        F.count(F.when(F.col("grain") == 0, F.col("g"))).alias("total_visits"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("spend").alias("spend"),
+        entries(1).alias("cat"),
+        entries(2).alias("brand"),
+    )
+
+
 def daily_rows(clicks: DataFrame, start=None, end=None, nested: bool = True) -> DataFrame:
     """One row per user and date holding everything a profile folds in.
 
     Columns: user_id, event_date, the four times, total_visits, items and
     spend (NULL without purchases; spend exact and rounded to a whole number),
     orders (NULL without purchases), cat and brand (maps of hundredths).
-    All three inputs are partitioned by (user_id, event_date), so the joins
-    reuse that partitioning. Without ``nested`` only the activity aggregate runs
+    Both inputs are partitioned by (user_id, event_date), so the join
+    reuses that partitioning. Without ``nested`` only the activity aggregate runs
     and orders, cat and brand are NULL (for reports that need only totals).
     """
     base = user_clicks(clicks, start, end)
-    activity = activity_totals(base)
     items = F.when(F.col("purchases") > 0, F.col("purchases"))
     spend = F.when(F.col("purchases") > 0, F.round(F.col("spend"), 0).cast(DEC))
     if nested:
         orders = day_orders(session_orders(base, by_day=True))
-        prefs = day_preferences(base)
-        joined = activity.join(orders, ["user_id", "event_date"], "left").join(prefs, ["user_id", "event_date"], "left")
+        joined = activity_and_preferences(base).join(orders, ["user_id", "event_date"], "left")
     else:
-        joined = activity.select(
+        joined = activity_totals(base).select(
             "*",
             F.lit(None).cast(ORDERS_TYPE).alias("orders"),
             F.lit(None).cast("map<string,bigint>").alias("cat"),
