@@ -1,4 +1,4 @@
-"""Comparison of report results with reference SQL run by DuckDB over the same tables."""
+"""Comparison of report results with the SQL that states them, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

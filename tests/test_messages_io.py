@@ -13,7 +13,7 @@ from shopfold.operators import metrics
 from shopfold.schemas import CLICK_PROFILE, DAILY_METRICS, MESSAGES, SERVED_FIELDS, SUPPORT, UNIFIED_PROFILE
 from shopfold.sources import files, lake, messages, snapshots
 from shopfold.streaming import ingest
-from tests.oracle import norm
+from tests.sqlcheck import norm
 
 
 def rows(df, cols=None):

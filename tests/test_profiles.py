@@ -12,7 +12,7 @@ from shopfold.operators import daily, profiles
 from shopfold.plans import profile_jobs
 from shopfold.schemas import CLICKS
 from shopfold.sources import snapshots
-from tests.oracle import norm
+from tests.sqlcheck import norm
 
 
 def ts(s):

@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Every report that has SQL stating its result equals that SQL run by DuckDB over the same tables."""
 
 import datetime as dt
 
@@ -8,7 +8,7 @@ from shopfold import tables
 from shopfold.plans import profile_jobs, views
 from shopfold.schemas import CLICK_PROFILE
 from shopfold.sources import snapshots
-from tests import oracle
+from tests import sqlcheck
 
 
 def _report(spark, tables_dir, name, tmp_path):
@@ -19,12 +19,12 @@ def _report(spark, tables_dir, name, tmp_path):
     return getattr(views, name)(spark, tables_dir)
 
 
-@pytest.mark.parametrize("name", oracle.sql_names())
+@pytest.mark.parametrize("name", sqlcheck.sql_names())
 def test_matches_sql(spark, tables_dir, name, tmp_path):
     df = _report(spark, tables_dir, name, tmp_path)
-    cols, rows = oracle.run_sql(name, tables_dir)
+    cols, rows = sqlcheck.run_sql(name, tables_dir)
     assert set(df.columns) <= set(cols), (df.columns, cols)
-    problem = oracle.diff(oracle.spark_rows(df, df.columns), oracle.duck_rows(cols, rows, df.columns))
+    problem = sqlcheck.diff(sqlcheck.spark_rows(df, df.columns), sqlcheck.duck_rows(cols, rows, df.columns))
     assert not problem, problem
 
 
@@ -35,8 +35,8 @@ def test_matches_sql(spark, tables_dir, name, tmp_path):
 )
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, tmp_path):
     df = _report(spark, odd_dir, name, tmp_path)
-    cols, rows = oracle.run_sql(name, odd_dir)
-    problem = oracle.diff(oracle.spark_rows(df, df.columns), oracle.duck_rows(cols, rows, df.columns))
+    cols, rows = sqlcheck.run_sql(name, odd_dir)
+    problem = sqlcheck.diff(sqlcheck.spark_rows(df, df.columns), sqlcheck.duck_rows(cols, rows, df.columns))
     assert not problem, problem
 
 
