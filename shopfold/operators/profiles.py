@@ -97,16 +97,6 @@ def _by_date(days: Column) -> Column:
     )
 
 
-def per_user_days(daily: DataFrame) -> DataFrame:
-    """One row per user with the date-sorted array of that user's daily rows.
-
-    The array is bounded by the number of days in the run.
-    """
-    return daily.groupBy("user_id").agg(
-        _by_date(F.collect_list(F.struct(*day_struct_columns()))).alias("days")
-    )
-
-
 def distinct_keep_first(df: DataFrame, column: str, out: str) -> DataFrame:
     """Adds ``out``: the array ``column`` without repeats, first occurrences kept in order.
 
@@ -304,15 +294,25 @@ def first_day_profiles(
 
 def _joined(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date,
             nested: bool = True) -> DataFrame:
-    """Per-user daily arrays fully joined with the previous snapshot (as struct ``prev``)."""
-    days = per_user_days(daily_rows(clicks, start, end, nested))
-    prev = previous.select(
-        "user_id",
-        F.struct(*[c for c in PROFILE_COLUMNS[1:]]).alias("prev"),
-    )
-    return days.join(prev, "user_id", "full").withColumn(
-        "days", F.coalesce("days", F.array().cast(days.schema["days"].dataType))
+    """Per user: the date-sorted array of daily rows and the previous snapshot row
+    (struct ``prev``, NULL for new users).
+
+    Daily rows and snapshot rows are unioned and grouped by user once, which is
+    a single shuffle for both and leaves the result hash-partitioned by
+    user_id, so later joins by user (the support side of the unified profile)
+    need no further shuffle.
+    """
+    daily = daily_rows(clicks, start, end, nested)
+    day_type = daily.select(F.struct(*day_struct_columns()).alias("d")).schema["d"].dataType
+    prev_cols = PROFILE_COLUMNS[1:]
+    prev_type = previous.select(F.struct(*prev_cols).alias("p")).schema["p"].dataType
+    days = daily.select("user_id", F.struct(*day_struct_columns()).alias("d"), F.lit(None).cast(prev_type).alias("p"))
+    prev = previous.select("user_id", F.lit(None).cast(day_type).alias("d"), F.struct(*prev_cols).alias("p"))
+    grouped = days.unionByName(prev).groupBy("user_id").agg(
+        _by_date(F.collect_list("d")).alias("days"),
+        F.first("p", ignorenulls=True).alias("prev"),
     )
+    return grouped.select("user_id", "prev", "days")
 
 
 def merge_profiles(previous: DataFrame, clicks: DataFrame, day) -> DataFrame:

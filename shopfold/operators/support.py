@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +17,68 @@ def contacts(support: DataFrame) -> DataFrame:
     )
 
 
-def support_summary(support: DataFrame, prone_above: int = config.SUPPORT_PRONE_CONTACTS) -> DataFrame:
-    """Per user: contacts in total, by channel and by resolution, last contact, mean score
-    (NaN and NULL ignored) and the support-prone flag."""
+def support_rollup(support: DataFrame, label: str = config.MISSING_KEY,
+                   prone_above: int = config.SUPPORT_PRONE_CONTACTS) -> DataFrame:
+    """Per user: the summary counts plus ``_issues``, the user's (contacts, category)
+    pairs sorted by contacts descending, then category.
+
+    One partial aggregation per (user, issue category) and one per user, so the
+    summary and the issue ranking share a scan and a shuffle. A user has at
+    most a handful of categories, so ``_issues`` is small.
+    """
     kind = F.col("interaction_type")
     status = F.col("resolution_status")
-    return (
+    score = without_nan(F.col("satisfaction_score"))
+    per_issue = (
         contacts(support)
-        .groupBy("user_id")
+        .withColumn("issue_category", F.coalesce("issue_category", F.lit(label)))
+        .groupBy("user_id", "issue_category")
         .agg(
-            F.count(F.lit(1)).alias("total_support_interactions"),
-            F.count_if(kind == "call").alias("total_calls"),
-            F.count_if(kind == "chat").alias("total_chats"),
-            F.count_if(kind == "ticket").alias("total_tickets"),
-            F.count_if(status == "resolved").alias("total_resolved_issues"),
-            F.count_if(status == "unresolved").alias("total_unresolved_issues"),
-            F.max("event_time").alias("last_support_interaction_time"),
-            F.avg(without_nan(F.col("satisfaction_score"))).alias("avg_satisfaction_score"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(kind == "call").alias("calls"),
+            F.count_if(kind == "chat").alias("chats"),
+            F.count_if(kind == "ticket").alias("tickets"),
+            F.count_if(status == "resolved").alias("resolved"),
+            F.count_if(status == "unresolved").alias("unresolved"),
+            F.max("event_time").alias("last"),
+            F.sum(score).alias("score_sum"),
+            F.count(score).alias("score_n"),
         )
-        .withColumn("support_prone_flag", F.col("total_support_interactions") > prone_above)
     )
+    scored = F.sum("score_n")
+    return per_issue.groupBy("user_id").agg(
+        F.sum("n").alias("total_support_interactions"),
+        F.sum("calls").alias("total_calls"),
+        F.sum("chats").alias("total_chats"),
+        F.sum("tickets").alias("total_tickets"),
+        F.sum("resolved").alias("total_resolved_issues"),
+        F.sum("unresolved").alias("total_unresolved_issues"),
+        F.max("last").alias("last_support_interaction_time"),
+        F.when(scored > 0, F.sum("score_sum") / scored).alias("avg_satisfaction_score"),
+        (F.sum("n") > prone_above).alias("support_prone_flag"),
+        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg"), "issue_category", F.col("n").alias("contacts"))))
+        .alias("_issues"),
+    )
+
+
+SUMMARY_COLUMNS = [
+    "user_id",
+    "total_support_interactions",
+    "total_calls",
+    "total_chats",
+    "total_tickets",
+    "total_resolved_issues",
+    "total_unresolved_issues",
+    "last_support_interaction_time",
+    "avg_satisfaction_score",
+    "support_prone_flag",
+]
+
+
+def support_summary(support: DataFrame, prone_above: int = config.SUPPORT_PRONE_CONTACTS) -> DataFrame:
+    """Per user: contacts in total, by channel and by resolution, last contact, mean score
+    (NaN and NULL ignored) and the support-prone flag."""
+    return support_rollup(support, prone_above=prone_above).select(*SUMMARY_COLUMNS)
 
 
 def _issue_counts(support: DataFrame, label: str) -> DataFrame:
@@ -90,19 +130,8 @@ def month_to_date(support: DataFrame, as_of) -> DataFrame:
 
 def support_profile(support: DataFrame, as_of, n: int = config.TOP_ISSUES,
                     label: str = config.MISSING_KEY) -> DataFrame:
-    """Month-to-date support profile per user: the summary plus a map of the top issues.
-
-    Both parts aggregate by user, so the join reuses their partitioning.
-    """
-    rows = month_to_date(support, as_of)
-    issues = _ranked_issues(rows, n, label).select(
-        "user_id",
-        F.map_from_entries(
-            F.transform("top", lambda t: F.struct(t["issue_category"], t["contacts"]))
-        ).alias("most_frequent_issue_category"),
-    )
-    return support_summary(rows).join(issues, "user_id", "left")
-
-
-def as_of_date(value) -> dt.date:
-    return as_date(value)
+    """Month-to-date support profile per user: the summary plus a map of the top issues."""
+    rolled = support_rollup(month_to_date(support, as_of), label)
+    top = F.slice("_issues", 1, n)
+    issues = F.map_from_entries(F.transform(top, lambda t: F.struct(t["issue_category"], t["contacts"])))
+    return rolled.select(*SUMMARY_COLUMNS, issues.alias("most_frequent_issue_category"))
