@@ -83,13 +83,16 @@ def daily_user_metrics(clicks: DataFrame, support: DataFrame) -> DataFrame:
     return joined.fillna(zero_filled).select(*METRIC_COLUMNS)
 
 
-def metrics_in_range(metrics: DataFrame, start=None, end=None, today=None) -> DataFrame:
-    """Metric rows with start <= date <= end, in date order.
+def metrics_in_range(metrics: DataFrame, start=None, end=None, today=None, users: DataFrame | None = None) -> DataFrame:
+    """Metric rows with start <= date <= end, in date order, for all users or the
+    ``users`` given (a table with user_id).
 
     Both bounds or neither: with neither, each user's rows from the first date
     to ``today``. Raises on one bound, start after end, or end after today.
     """
     today = as_date(today) if today is not None else dt.date.today()
+    if users is not None:
+        metrics = metrics.join(users.select("user_id"), "user_id", "left_semi")
     if (start is None) != (end is None):
         raise ValueError("give both start and end, or neither")
     if start is None:

@@ -184,3 +184,28 @@ def test_non_object_payloads_are_kept_as_text(spark):
     for row, payload in zip(got[:-1], payloads[:-1]):
         assert row._corrupt_record == payload and row.event_type is None
     assert got[-1]._corrupt_record is None and got[-1].event_type == "view"
+
+
+def test_encoded_clicks_land_through_the_stream_as_the_click_log(spark, tables_dir, tmp_path):
+    clicks = tables.clicks(spark, tables_dir)
+    folder, out, ck = str(tmp_path / "msgs"), str(tmp_path / "lake"), str(tmp_path / "ck")
+    messages.write_message_files(messages.encode_click_messages(clicks).drop("event_id"), folder)
+    ingest.ingest_one(spark, ingest.FileSource(folder), "click", out, ck)
+    landed = spark.read.parquet(out).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+    cols = ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price",
+            "user_id", "user_session"]
+    assert landed.where("_corrupt_record IS NOT NULL").count() == 0
+    assert rows(landed, cols) == rows(clicks.where("event_time IS NOT NULL"), cols)
+
+
+def test_metrics_for_chosen_users(spark, tables_dir):
+    m = metrics.daily_user_metrics(tables.clicks(spark, tables_dir), tables.support(spark, tables_dir))
+    some = m.select("user_id").distinct().orderBy("user_id").limit(3)
+    got = metrics.metrics_in_range(m, "2023-10-01", "2023-11-30", "2023-11-30", users=some)
+    assert {r.user_id for r in got.collect()} <= {r.user_id for r in some.collect()}
+    with pytest.raises(ValueError):
+        metrics.metrics_in_range(m, "2023-10-02", None, "2023-11-30")
+    with pytest.raises(ValueError):
+        metrics.metrics_in_range(m, "2023-10-20", "2023-10-10", "2023-11-30")
+    with pytest.raises(ValueError):
+        metrics.metrics_in_range(m, "2023-10-10", "2023-12-20", "2023-11-30")
