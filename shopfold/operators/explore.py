@@ -9,6 +9,7 @@ from shopfold import config
 from shopfold.functions.cleaning import scrub_non_finite
 from shopfold.operators.segments import audience_size, chosen_members, segment_name_lists, user_segment_lists
 from shopfold.schemas import SERVED_FIELDS
+from shopfold.session import shared_dir
 
 
 def lookup_profiles(profiles: DataFrame, members: DataFrame, users: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def numbered_page(keys: DataFrame, key: str, skip: int, size: int) -> DataFrame:
         )
     # Range-partition and sort, then pin the partitioning with a reliable checkpoint
     # so that partition ids and row ids are stable across the two passes below.
+    shared_dir(keys.sparkSession)
     ranged = keys.select(key).repartitionByRange(key).sortWithinPartitions(key).checkpoint()
     tagged = ranged.select(key, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_rid"))
     counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
