@@ -47,9 +47,29 @@ def between_days(ts: Column, start=None, end=None) -> Column:
     return cond
 
 
+LAKE_PARTITIONS = ("year", "month", "day")
+
+
+def rows_in_days(log: DataFrame, start=None, end=None, ts: str = "event_time") -> DataFrame:
+    """Rows whose ``ts`` falls on a day from ``start`` to ``end`` (either may be None).
+
+    When the input is a lake partitioned by year, month and day, the same range
+    is also stated on the partition columns, so only those days' folders are
+    listed and read; on a flat table the time range reaches the Parquet scan.
+    """
+    cond = between_days(F.col(ts), start, end)
+    if (start is not None or end is not None) and set(LAKE_PARTITIONS) <= set(log.columns):
+        day = F.make_date(F.col("year"), F.col("month"), F.col("day"))
+        if start is not None:
+            cond = cond & (day >= F.lit(as_date(start)))
+        if end is not None:
+            cond = cond & (day <= F.lit(as_date(end)))
+    return log.where(cond)
+
+
 def user_clicks(clicks: DataFrame, start=None, end=None) -> DataFrame:
     """Click rows with a user and an event time, within an optional inclusive day range."""
-    return clicks.where(F.col("user_id").isNotNull() & between_days(F.col("event_time"), start, end))
+    return rows_in_days(clicks, start, end).where(F.col("user_id").isNotNull())
 
 
 def _with_date(clicks: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.functions.weights import event_weight
-from shopfold.operators.daily import between_days, user_clicks
+from shopfold.operators.daily import rows_in_days, user_clicks
 from shopfold.session import shared_dir
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -38,7 +38,7 @@ def drop_incomplete(clicks: DataFrame, required=("user_id", "product_id", "event
 def interaction_ratings(clicks: DataFrame, start, end) -> DataFrame:
     """Per user and product: uncapped sum of 1 / 3 / 5 for views, carts and purchases
     (0 for other types, which still create the pair)."""
-    rows = drop_incomplete(clicks.where(between_days(F.col("event_time"), start, end)))
+    rows = drop_incomplete(rows_in_days(clicks, start, end))
     weight = event_weight(F.col("event_type"), config.RATING_WEIGHTS)
     return rows.groupBy("user_id", "product_id").agg(F.sum(weight).cast("double").alias("rating"))
 
@@ -51,7 +51,7 @@ def active_users(clicks: DataFrame, day) -> DataFrame:
 def popular_products(clicks: DataFrame, day, k: int = config.RECOMMENDATIONS) -> DataFrame:
     """The k products with most events on ``day`` (ties by lower id), ranked from 1."""
     counts = (
-        clicks.where(between_days(F.col("event_time"), day, day) & F.col("product_id").isNotNull())
+        rows_in_days(clicks, day, day).where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )

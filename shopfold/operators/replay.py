@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfold.operators.daily import between_days
+from shopfold.operators.daily import rows_in_days
 
 
 def day_manifest(log: DataFrame, id_column: str = "event_id") -> DataFrame:
@@ -25,7 +25,7 @@ def slice_day(log: DataFrame, day, after, size: int, key: str = "event_id") -> D
     """
     if size < 1:
         raise ValueError("size must be at least 1")
-    rows = log.where(between_days(F.col("event_time"), day, day))
+    rows = rows_in_days(log, day, day)
     if after is not None:
         rows = rows.where(F.col(key) > F.lit(after))
     return rows.orderBy(key).limit(size)

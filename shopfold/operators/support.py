@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.functions.cleaning import parse_user_id, without_nan
-from shopfold.operators.daily import as_date, between_days
+from shopfold.operators.daily import as_date, rows_in_days
 
 
 def contacts(support: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def top_issues(support: DataFrame, n: int = config.TOP_ISSUES, label: str = conf
 def month_to_date(support: DataFrame, as_of) -> DataFrame:
     """Support rows from the first of ``as_of``'s month to ``as_of`` inclusive."""
     day = as_date(as_of)
-    return support.where(between_days(F.col("event_time"), day.replace(day=1), day))
+    return rows_in_days(support, day.replace(day=1), day)
 
 
 def support_profile(support: DataFrame, as_of, n: int = config.TOP_ISSUES,

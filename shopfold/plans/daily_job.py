@@ -10,11 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopfold.operators import metrics as metrics_ops
 from shopfold.operators import support as support_ops
-from shopfold.operators.daily import as_date
+from shopfold.operators.daily import as_date, rows_in_days
 from shopfold.operators.unified import unified_profile
 from shopfold.plans.profile_jobs import advance_day
 from shopfold.schemas import DAILY_METRICS, UNIFIED_PROFILE
@@ -40,12 +39,7 @@ class Lake:
 def write_day_metrics(clicks: DataFrame, support: DataFrame, root: str, day) -> DataFrame:
     """Writes the metrics rows of ``day`` into a date-partitioned table, replacing that day."""
     d = as_date(day)
-    from shopfold.operators.daily import between_days
-
-    rows = metrics_ops.daily_user_metrics(
-        clicks.where(between_days(F.col("event_time"), d, d)),
-        support.where(between_days(F.col("event_time"), d, d)),
-    )
+    rows = metrics_ops.daily_user_metrics(rows_in_days(clicks, d, d), rows_in_days(support, d, d))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -59,3 +59,21 @@ def test_totals_fold_reads_no_nested_columns(spark, tables_dir):
     text = plan(totals.select("user_id", F.col("total_spend")))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert all("purchase_history" not in s and "category_code" not in s for s in schemas)
+
+
+def test_profiles_from_a_lake_read_only_their_days(spark, tables_dir, tmp_path):
+    from shopfold.sources import lake
+    from tests.sqlcheck import norm
+
+    root = str(tmp_path / "clicks")
+    lake.write_lake(tables.clicks(spark, tables_dir), root)
+    landed = lake.read_lake(spark, root)
+    from_lake = profiles.daily_profile(landed, "2023-10-15")
+    text = plan(from_lake)
+    assert "PartitionFilters: [" in text and "make_date" in text
+    flat = profiles.daily_profile(tables.clicks(spark, tables_dir), "2023-10-15")
+
+    def key(df):
+        return sorted((norm(tuple(r)) for r in df.collect()), key=repr)
+
+    assert key(from_lake) == key(flat)
