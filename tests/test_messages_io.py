@@ -209,3 +209,17 @@ def test_metrics_for_chosen_users(spark, tables_dir):
         metrics.metrics_in_range(m, "2023-10-20", "2023-10-10", "2023-11-30")
     with pytest.raises(ValueError):
         metrics.metrics_in_range(m, "2023-10-10", "2023-12-20", "2023-11-30")
+
+
+def test_run_ingest_lands_both_branches_from_one_subscription(spark, tables_dir, tmp_path):
+    folder = str(tmp_path / "in")
+    msgs = tables.messages(spark, tables_dir)
+    msgs.repartition(4).write.parquet(folder)
+    queries = ingest.run_ingest(spark, ingest.FileSource(folder, max_files_per_trigger=2), str(tmp_path / "clicks"),
+                                str(tmp_path / "support"), str(tmp_path / "ck"))
+    assert all(q.exception() is None for q in queries)
+    clicks = spark.read.parquet(str(tmp_path / "clicks"))
+    support = spark.read.parquet(str(tmp_path / "support"))
+    assert clicks.count() == msgs.where(F.col("topic").isin("logs_data_10", "logs_data_11")).count()
+    assert support.count() == msgs.where("topic = 'customer_support_logs'").count()
+    assert set(clicks.columns) >= {"year", "month", "day", "_corrupt_record"}
