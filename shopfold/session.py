@@ -39,8 +39,11 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSes
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(cores))
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    # spark.checkpoint.dir is fixed once the context runs; a folder given here
+    # only fills in where the session names none, as the context's checkpoint
+    # folder, which shared_dir also reads.
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) \
+            and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
