@@ -171,3 +171,38 @@ def test_totals_fold_equals_the_full_fold(spark, tables_dir):
     full = profiles.fold_profiles(prior, clicks, "2023-10-01", "2023-11-30").select(*cols)
     totals = profiles.lifetime_totals(prior, clicks, "2023-10-01", "2023-11-30").select(*cols)
     assert rows(full) == rows(totals)
+
+
+def test_history_merge_equals_a_plain_python_merge(spark, clicks):
+    """Today's orders first, then stored ones; only orders equal in every field collapse."""
+    today = {r["user_id"]: [o.asDict(recursive=True) for o in r["purchase_history"]]
+             for r in daily.purchase_history(clicks, "2024-01-01").collect()}
+    bought = today[1][0]
+    other_total = {**bought, "total_amount": bought["total_amount"] + 1}
+    old = {"order_id": "1_old", "order_timestamp": ts("01-01 00:00") - dt.timedelta(days=3),
+           "total_amount": 5.0, "items": [{"product_id": 99, "quantity": 1, "price": 5.0}]}
+    untimed = {"order_id": "1_untimed", "order_timestamp": None, "total_amount": None,
+               "items": [{"product_id": 98, "quantity": 1, "price": None}]}
+    stored = {
+        1: [bought, other_total, old, old, untimed, untimed],
+        3: None,
+        4: [untimed, old],
+        5: [],
+    }
+    previous = spark.createDataFrame(
+        [{"user_id": u, "purchase_history": h, "total_visits": 1, "segments": "General Audience",
+          "churn_risk": "Low", "update_day": dt.date(2023, 12, 31)} for u, h in stored.items()],
+        profiles.clicks_profile_schema(),
+    )
+    got = {r["user_id"]: [o.asDict(recursive=True) for o in r["purchase_history"]]
+           for r in profiles.merge_purchase_history(previous, clicks, "2024-01-01").collect()}
+
+    def merged(new, kept):
+        out = []
+        for order in (new or []) + (kept or []):
+            if order not in out:
+                out.append(order)
+        return out
+
+    expected = {u: merged(today.get(u), stored.get(u)) for u in {1, 2, 3, 4, 5}}
+    assert got == expected
