@@ -154,15 +154,15 @@ def order_lines(clicks: DataFrame, exact: bool = False, by_day: bool = False) ->
 
     The unit price is the price of the earliest purchase row (lowest on a tie),
     rounded half up to a whole number. With ``exact`` the price stays a decimal.
-    With ``by_day`` the purchase rows are first partitioned by (user, date): lines,
-    sessions and days then group within that partitioning, one shuffle for the
-    three levels (purchases are few, and their lines rarely combine map-side).
+    With ``by_day`` the lines, combined map-side first, are then partitioned by
+    (user, date), so that sessions and days group within that partitioning
+    without further shuffles. A user-day with very many purchase rows thus
+    sends to one task no more than its distinct (session, product) lines, the
+    entries its order array holds anyway.
     """
     et = F.col("event_time")
     price = money(F.col("price"))
     purchases = _with_date(user_clicks(clicks).where(F.col("event_type") == config.PURCHASE))
-    if by_day:
-        purchases = purchases.repartition("user_id", "event_date")
     lines = (
         purchases
         .groupBy(
@@ -181,6 +181,8 @@ def order_lines(clicks: DataFrame, exact: bool = False, by_day: bool = False) ->
     )
     if not exact:
         lines = lines.withColumn("price", F.col("price").cast("double"))
+    if by_day:
+        lines = lines.repartition("user_id", "order_date")
     return lines.select(
         "user_id", "order_date", "order_id", "product_id", "quantity", "price", "first_purchase_time"
     )
