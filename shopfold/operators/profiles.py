@@ -150,9 +150,10 @@ def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None,
 
     ``joined`` has user_id, prev (struct or NULL) and days (date-sorted array).
     ``snapshot_days`` is an array of dates to emit per user, or None for one
-    snapshot covering every day (stamped by the caller). All per-day values are
-    built on the user's row and then unnested, so an emitted row carries only
-    its own snapshot, never the user's whole state. With ``bootstrap`` the
+    snapshot covering every day (stamped by the caller). The user's state is
+    computed once per user; each snapshot day then gets its own row, which
+    builds only that day's snapshot, so an emitted row carries only its own
+    snapshot, never the user's whole state. With ``bootstrap`` the
     start day (or the single snapshot) is the unmerged daily profile, which
     ``_raw`` marks.
     """
@@ -195,8 +196,10 @@ def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None,
 
     if snapshot_days is None:
         return df.select("user_id", snapshot(None).alias("_s")).select("user_id", "_s.*")
-    per_day = F.transform("_snapshot_days", lambda d: snapshot(d))
-    return df.select("user_id", F.inline(per_day))
+    # One row per user and snapshot day, each building only its own snapshot from
+    # the user's shared state, so no row ever holds every day's order history.
+    per_day = df.select("*", F.explode("_snapshot_days").alias("_day"))
+    return per_day.select("user_id", snapshot(F.col("_day")).alias("_s")).select("user_id", "_s.*")
 
 
 def _merged_scalars(p: Column, days: Column) -> dict[str, Column]:
