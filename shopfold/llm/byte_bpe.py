@@ -74,7 +74,7 @@ class ByteBPE:
         self.ranks, self.pieces = ranks, sorted(ranks, key=ranks.get)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(ranks))
         self.split = regex.compile(PATTERN).findall
-        self.memo = Memo(self._encode_chunks)
+        self.memo = Memo(lambda words: self._encode_chunks([" " + w for w in words]))
 
     def _encode_chunks(self, new: list[str]) -> Iterator[bytes]:
         """A pre-token that is a piece as a whole keeps its id; the model merges the others."""
@@ -86,7 +86,8 @@ class ByteBPE:
             yield struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(self.memo.values_of(chunks(text)))
+        first, rest = chunks(text)
+        return b"".join([*self._encode_chunks([first]), *self.memo.values_of(rest)])
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

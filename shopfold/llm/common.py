@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,36 +33,39 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
 
 
-def chunks(text: str) -> list[str]:
-    """Cut a text before every space that a visible character follows.
+def chunks(text: str) -> tuple[str, list[str]]:
+    """Cut a text at every space that a visible character follows: the first chunk, and the others without that space.
 
     The split patterns of byte-level tokenizers always start a new match there,
-    so chunks can be encoded one by one; joined, they give the text again.
+    so chunks can be encoded one by one, each with its space before it.
     """
-    first, *rest = _BEFORE_WORD.split(text)
-    return [first, *[" " + x for x in rest]] if first else [" " + x for x in rest]
+    first, *rest = _BEFORE_WORD.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+    return first, rest
 
 
 class Memo(dict):
-    """Remembers the encoding of text chunks; forgets everything when it is full.
+    """Remembers what ``encode`` gives for words; when full, forgets those met last.
 
-    ``encode`` maps a list of new chunks to one value each. Forgetting only costs
-    time: a chunk that returns is encoded again.
+    ``encode`` maps a list of new words to one value each, never None. Frequent words
+    are met early and so stay. Forgetting only costs time: a word that returns is
+    encoded again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], most: int = 700_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list], Iterable], most: int = 700_000, longest: int = 64):
         super().__init__()
         self.encode, self.most, self.longest = encode, most, longest
 
-    def values_of(self, parts: list[str]) -> list:
-        new = [p for p in dict.fromkeys(parts) if p not in self]
-        if not new:
-            return [self[p] for p in parts]
-        if len(self) > self.most:
-            self.clear()
-            new = list(dict.fromkeys(parts))
+    def values_of(self, words: list) -> list:
+        values = list(map(self.get, words))
+        if None not in values:
+            return values
+        new = list(dict.fromkeys(w for w, value in zip(words, values) if value is None))
         found = dict(zip(new, self.encode(new), strict=True))
-        self.update((k, v) for k, v in found.items() if len(k) <= self.longest)
-        return [found[p] if p in found else self[p] for p in parts]
+        if len(self) > self.most:
+            for word in list(islice(reversed(self), self.most // 2)):
+                del self[word]
+        self.update((w, value) for w, value in found.items() if len(w) <= self.longest)
+        return [found[w] if value is None else value for w, value in zip(words, values)]

@@ -21,10 +21,35 @@ SHARD = 50_000
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
+class Tokens:
+    """Encodes texts to ids as little-endian unsigned 32-bit integers; each new word is merged once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merge = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.begins = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.begins[[k for piece, k in ranks.items() if piece.startswith(b" ")]] = True
+        self.memo = Memo(self._words)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Merge words together: only a word's first token starts with its space."""
+        plain = [w for w in words if " " not in w]
+        ids = np.array(self.merge("".join([f" {w}" for w in plain])), dtype="<u4")
+        cuts = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        merged = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        if len(plain) == len(words):
+            return merged
+        found = iter(merged)
+        return [np.array(self.merge(f" {w}"), dtype="<u4").tobytes() if " " in w else next(found) for w in words]
+
+    def encode(self, text: str) -> bytes:
+        first, rest = chunks(text)
+        return np.array(self.merge(first), dtype="<u4").tobytes() + b"".join(self.memo.values_of(rest))
+
+
 @cache
-def _memo(ranks: tuple[tuple[bytes, int], ...]) -> Memo:
-    encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=dict(ranks), special_tokens={}).encode_ordinary
-    return Memo(lambda new: (struct.pack(f"<{len(ids)}I", *ids) for ids in map(encode, new)))
+def _tokens(ranks: tuple[tuple[bytes, int], ...]) -> Tokens:
+    return Tokens(dict(ranks))
 
 
 def cut(docs: DataFrame, ranks: dict[bytes, int], size: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -37,9 +62,9 @@ def cut(docs: DataFrame, ranks: dict[bytes, int], size: int, end_id: int, id_col
 
     @F.pandas_udf("array<struct<start: long, length: long, ids_crc32: long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = _memo(vocabulary.value)
+        tokens = _tokens(vocabulary.value)
         for texts in batches:
-            yield pd.Series([_cut(b"".join(memo.values_of(chunks(text))) + end, size) for text in texts])
+            yield pd.Series([_cut(tokens.encode(text) + end, size) for text in texts])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), pieces(F.coalesce(F.col(text_col), F.lit(""))).alias("pieces"))
     return rows.select("doc_id", F.posexplode("pieces").alias("piece", "x")).select("doc_id", "piece", "x.*")
