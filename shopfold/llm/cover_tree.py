@@ -151,13 +151,14 @@ def _descend(left: Tree, right: Tree, limit: float, links: Links, k: int, a: np.
         links.add(start[0][inside], end[0][inside], start[1][inside], end[1][inside])
         open_ = ~inside & ~leaves & (apart <= limit + radii + _SLACK)
         i, j = i[open_], j[open_]
+        if not len(i):
+            continue
         (first, n), (second, m) = left.children(k, i), right.children(k, j)
         ends = np.cumsum(n * m)
-        if len(i):
-            cuts = np.r_[0, np.searchsorted(ends, np.arange(1_000_000, ends[-1], 1_000_000)), len(i)]
-            for low, high in zip(cuts[:-1], cuts[1:]):
-                if low < high:
-                    _expand(left, right, limit, links, k + 1, first[low:high], n[low:high], second[low:high], m[low:high])
+        cuts = np.r_[0, np.searchsorted(ends, np.arange(1_000_000, ends[-1], 1_000_000)), len(i)]
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            if low < high:
+                _expand(left, right, limit, links, k + 1, first[low:high], n[low:high], second[low:high], m[low:high])
 
 
 def _expand(left: Tree, right: Tree, limit: float, links: Links, k: int, first, n, second, m) -> None:

@@ -146,7 +146,7 @@ def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = {}
         for row in reversed(rows):
             out[row["at"]] = row["exit"] = out.get(row["next"], row["next"]) if row["next"] is not None else None
-        frame = pd.DataFrame(rows, columns=[*names, "exit"])
+        frame = pd.DataFrame(rows, columns=[*names, "exit"], dtype=object)
         return frame.astype({"next": "Int64", "exit": "Int64", "payload_bytes": "Int64"})
 
     rows: list[dict] = []
