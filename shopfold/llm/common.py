@@ -54,7 +54,7 @@ class Memo(dict):
     encoded again.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable], most: int = 700_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list], Iterable], most: int = 400_000, longest: int = 64):
         super().__init__()
         self.encode, self.most, self.longest = encode, most, longest
 
