@@ -135,3 +135,17 @@ def support_profile(support: DataFrame, as_of, n: int = config.TOP_ISSUES,
     top = F.slice("_issues", 1, n)
     issues = F.map_from_entries(F.transform(top, lambda t: F.struct(t["issue_category"], t["contacts"])))
     return rolled.select(*SUMMARY_COLUMNS, issues.alias("most_frequent_issue_category"))
+
+
+def issue_trends(support: DataFrame) -> DataFrame:
+    """Contacts per week (from Monday), issue category and channel, with the share resolved
+    and the mean of the known scores. Contacts of unknown users count too."""
+    return support.groupBy(
+        F.to_date(F.date_trunc("week", "event_time")).alias("week_start"),
+        F.coalesce("issue_category", F.lit("unknow")).alias("issue_category"),
+        "interaction_type",
+    ).agg(
+        F.count("*").alias("contacts"),
+        F.avg(F.coalesce((F.col("resolution_status") == "resolved").cast("double"), F.lit(0.0))).alias("resolution_rate"),
+        F.avg(without_nan(F.col("satisfaction_score"))).alias("mean_satisfaction"),
+    )

@@ -37,15 +37,11 @@ class Lake:
 
 
 def write_day_metrics(clicks: DataFrame, support: DataFrame, root: str, day) -> DataFrame:
-    """Writes the metrics rows of ``day`` into a date-partitioned table, replacing that day."""
+    """Writes the metrics rows of ``day`` into a date-partitioned table, replacing that
+    day's folder, also when no rows are left for it."""
     d = as_date(day)
     rows = metrics_ops.daily_user_metrics(rows_in_days(clicks, d, d), rows_in_days(support, d, d))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(root)
-    )
+    snapshots.write_snapshot(rows, root, d, "date")
     return rows
 
 

@@ -3,7 +3,10 @@ as a new snapshot (never over the table being read)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfold.operators import segments as seg
 from shopfold.schemas import MEMBERS
@@ -23,3 +26,30 @@ def refresh_segments(
     refreshed = seg.refresh_memberships(stored, candidates, evaluated)
     refreshed.write.mode("errorifexists").parquet(out_path)
     return profiles.sparkSession.read.schema(MEMBERS).parquet(out_path)
+
+
+def refresh_chosen_segments(
+    profiles: DataFrame,
+    stored: DataFrame,
+    segment_defs: DataFrame,
+    rules: DataFrame,
+    ids: Iterable[int],
+    at,
+    out_path: str,
+) -> DataFrame:
+    """Re-evaluates the segments ``ids`` only and writes all memberships to ``out_path``.
+
+    A chosen segment that is active and has rules gets its current matches; one that
+    is active without rules keeps its members; an inactive one loses them. Raises
+    ValueError for ids that no definition has, before anything is written.
+    """
+    chosen = segment_defs.where(F.col("segment_id").isin(sorted(set(ids))))
+    known = set(seg.segment_ids(chosen, active_only=False))
+    if unknown := set(ids) - known:
+        raise ValueError(f"undefined segments: {sorted(unknown)}")
+    inactive = known - set(seg.segment_ids(chosen, active_only=True))
+    candidates = seg.assign_segments(profiles, chosen, rules, at)
+    replaced = inactive | set(seg.evaluated_segments(chosen, rules))
+    refreshed = seg.refresh_memberships(stored, candidates, replaced)
+    refreshed.write.mode("errorifexists").parquet(out_path)
+    return profiles.sparkSession.read.schema(MEMBERS).parquet(out_path)

@@ -166,8 +166,11 @@ def daily_support_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.daily_support_metrics(tables.support(spark, root))
 
 
-def _metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.daily_user_metrics(tables.clicks(spark, root), tables.support(spark, root))
+def _metrics(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Daily metrics, of the days from ``start`` to ``end`` only if given: the range
+    filters both logs, since it could not pass the full join of their metrics."""
+    logs = tables.clicks(spark, root), tables.support(spark, root)
+    return metrics.daily_user_metrics(*(daily_ops.rows_in_days(log, start, end) for log in logs))
 
 
 def daily_user_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +186,12 @@ def daily_user_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DAILY_METRICS).parquet(out).select(*DAILY_METRICS.fieldNames())
 
 
+def support_issue_trends(spark: SparkSession, root: str) -> DataFrame:
+    return support.issue_trends(tables.support(spark, root))
+
+
 def metrics_in_range(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END, today=TODAY) -> DataFrame:
-    return metrics.metrics_in_range(_metrics(spark, root), start, end, today)
+    return metrics.metrics_in_range(_metrics(spark, root, start, end), start, end, today)
 
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
@@ -192,15 +199,14 @@ def metric_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behaviour_totals(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END, today=TODAY) -> DataFrame:
-    return metrics.behaviour_totals(metrics.metrics_in_range(_metrics(spark, root), start, end, today))
+    return metrics.behaviour_totals(metrics.metrics_in_range(_metrics(spark, root, start, end), start, end, today))
 
 
 def export_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Exports the daily metrics as CSV (twice, to show the overwrite) and reads them back."""
+    """Exports the daily metrics as CSV and reads them back."""
     out = work_dir(spark, "metrics-csv")
     rows = _metrics(spark, root)
     files.export_csv(rows, out)
-    files.export_csv(rows, out)
     return files.read_csv(spark, out, DAILY_METRICS)
 
 
@@ -214,11 +220,10 @@ def unified_profile(spark: SparkSession, root: str, as_of=SERVING_DAY, prior_day
 
 
 def publish_profiles(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataFrame:
-    """Publishes the unified profile twice (the second replaces the first) and reads it back."""
+    """Publishes the unified profile and reads it back."""
     target = work_dir(spark, "published-profiles")
     unified = unified_profile(spark, root, as_of)
     files.publish_documents(unified, target)
-    files.publish_documents(unified, target)
     return files.read_documents(spark, target, UNIFIED_PROFILE)
 
 
@@ -255,6 +260,21 @@ def refresh_memberships(spark: SparkSession, root: str, as_of=SERVING_DAY, at=AS
     )
 
 
+def refresh_chosen_segments(
+    spark: SparkSession, root: str, ids=(3, 8, 9, 11), as_of=SERVING_DAY, at=ASSIGN_AT
+) -> DataFrame:
+    """After an edit of the segments ``ids``: their members anew, all other members as stored."""
+    return segment_jobs.refresh_chosen_segments(
+        unified_profile(spark, root, as_of),
+        tables.memberships(spark, root),
+        tables.segment_defs(spark, root),
+        tables.segment_rules(spark, root),
+        ids,
+        at,
+        work_dir(spark, "memberships"),
+    )
+
+
 def segment_membership_changes(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASSIGN_AT) -> DataFrame:
     """Users who joined or left each segment in the refresh, for auditing rule edits."""
     return segments.membership_changes(tables.memberships(spark, root), refresh_memberships(spark, root, as_of, at))

@@ -17,9 +17,13 @@ TIME_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 _TIME_OPTIONS = {"timestampFormat": TIME_TEXT, "timestampNTZFormat": TIME_TEXT}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """CSV files with a header row, read with ``schema``. Fields that do not parse as
-    their type read as NULL and the line is kept; text is not trimmed."""
+    their type read as NULL and the line is kept; text is not trimmed.
+
+    Each line is a row, so that large files are split and a stray quote spoils its own
+    line only. ``multi_line`` reads files whose quoted text holds line breaks, each
+    in one task."""
     return (
         spark.read.schema(schema)
         .options(**_TIME_OPTIONS)
@@ -29,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .csv(path)
     )
 

@@ -223,3 +223,22 @@ def test_run_ingest_lands_both_branches_from_one_subscription(spark, tables_dir,
     assert clicks.count() == msgs.where(F.col("topic").isin("logs_data_10", "logs_data_11")).count()
     assert support.count() == msgs.where("topic = 'customer_support_logs'").count()
     assert set(clicks.columns) >= {"year", "month", "day", "_corrupt_record"}
+
+
+def test_bad_times_and_text_that_is_no_object_never_stop_decoding(spark):
+    # made-up payloads: bad times, then text that is not one JSON object
+    times = ["2023-13-45 99:00:00", "", "2023-10-01T00:00:00Z", "2023-10-01 10:00:00"]
+    bad = ["{'event_type':'view'}", '{"event_type":"view"} x', '{"event_type":"view"}{"event_type":"cart"}', '{"a":1},{"a":2}', "", "1", "null", "[]"]
+    values = [f'{{"event_type":"view","event_time":"{t}"}}' for t in times] + bad
+    table = spark.createDataFrame([(k, v.encode()) for k, v in enumerate(values)], "offset long, value binary")
+    rows = messages.decode_clicks(table, keep=("offset",)).orderBy("offset").collect()
+    assert [r.event_type for r in rows] == ["view"] * 4 + [None] * len(bad)
+    assert [r.event_time is not None for r in rows[:4]] == [False, False, False, True]
+    assert [r._corrupt_record for r in rows] == [None] * 4 + bad
+
+
+def test_stray_quote_in_a_csv_file_keeps_every_line(spark, tmp_path):
+    header = "event_time,user_id,interaction_type,issue_category,resolution_status,satisfaction_score"
+    lines = [f'2023-10-01 00:00:0{k},{k},{quote}call,other,resolved,3' for k, quote in enumerate(["", '"', "", ""])]
+    (tmp_path / "support.csv").write_text("\n".join([header, *lines]))
+    assert files.import_support_csv(spark, str(tmp_path)).collect().__len__() == 4
