@@ -43,3 +43,16 @@ def test_published_unified_profile_of_the_day_matches_the_view(spark, tables_dir
     clicks, support = tables.clicks(spark, tables_dir), tables.support(spark, tables_dir)
     published = daily_job.run_day(clicks, support, lake, "2023-10-01")
     assert rows(published) == rows(views.unified_profile(spark, tables_dir, as_of="2023-10-01"))
+
+
+def test_a_day_without_rows_replaces_its_metrics(spark, tables_dir, tmp_path):
+    from shopfold import tables
+    from shopfold.plans.daily_job import read_metrics, write_day_metrics
+
+    clicks, support = tables.clicks(spark, tables_dir), tables.support(spark, tables_dir)
+    for day in ("2023-10-05", "2023-10-06"):
+        write_day_metrics(clicks, support, str(tmp_path), day)
+    before = {str(r.date) for r in read_metrics(spark, str(tmp_path)).select("date").distinct().collect()}
+    write_day_metrics(clicks.limit(0), support.limit(0), str(tmp_path), "2023-10-05")
+    after = {str(r.date) for r in read_metrics(spark, str(tmp_path)).select("date").distinct().collect()}
+    assert (before, after) == ({"2023-10-05", "2023-10-06"}, {"2023-10-06"})

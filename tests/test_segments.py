@@ -291,3 +291,17 @@ def test_membership_changes(spark, tables_dir):
     got = {(r.segment_id, r.user_id, r.change) for r in segments.membership_changes(stored, refreshed).collect()}
     want = {(s, u, "joined") for s, u in after - before} | {(s, u, "left") for s, u in before - after}
     assert got == want
+
+
+def test_refresh_of_chosen_segments_leaves_the_others_as_stored(spark, tables_dir):
+    chosen = {3, 8, 9, 11}
+    stored = {tuple(r) for r in tables.memberships(spark, tables_dir).select("user_id", "segment_id", "assigned_at").collect()}
+    found = [tuple(r) for r in views.refresh_chosen_segments(spark, tables_dir, chosen).collect()]
+    assert len({r[:2] for r in found}) == len(found)
+    assert {r for r in found if r[1] not in chosen} == {r for r in stored if r[1] not in chosen}
+    whole = {tuple(r) for r in views.refresh_memberships(spark, tables_dir).collect()}
+    active = set(segments.segment_ids(tables.segment_defs(spark, tables_dir), active_only=True))
+    assert {r for r in found if r[1] in chosen & active} == {r for r in whole if r[1] in chosen & active}
+    assert not {r for r in found if r[1] in chosen - active}
+    with pytest.raises(ValueError, match="99"):
+        views.refresh_chosen_segments(spark, tables_dir, (3, 99))
