@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -14,37 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfold.llm.byte_bpe import PATTERN
-from shopfold.llm.common import Memo, chunks, staged
+from shopfold.llm.common import staged
 
 #: Pieces that are packed together in one task.
 SHARD = 50_000
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+#: White space as the split pattern sees it, and each place before the last of several in front of a word.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CUT = re.compile(f"[{_SPACE}](?=[{_SPACE}][^{_SPACE}])")
 
 
 class Tokens:
-    """Encodes texts to ids as little-endian unsigned 32-bit integers; each new word is merged once."""
+    """Encodes texts to ids as little-endian unsigned 32-bit integers.
+
+    The split pattern looks ahead to leave the last white space in front of a word to
+    that word, and looking ahead is slow. Texts are cut at those places instead, so
+    the pattern can do without.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.merge = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.begins = np.zeros(max(ranks.values()) + 1, dtype=bool)
-        self.begins[[k for piece, k in ranks.items() if piece.startswith(b" ")]] = True
-        self.memo = Memo(self._words)
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Merge words together: only a word's first token starts with its space."""
-        plain = [w for w in words if " " not in w]
-        ids = np.array(self.merge("".join([f" {w}" for w in plain])), dtype="<u4")
-        cuts = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
-        data = ids.tobytes()
-        merged = [data[a:b] for a, b in zip(cuts, cuts[1:])]
-        if len(plain) == len(words):
-            return merged
-        found = iter(merged)
-        return [np.array(self.merge(f" {w}"), dtype="<u4").tobytes() if " " in w else next(found) for w in words]
+        pattern = PATTERN.replace(r"\s+(?!\S)|", "")
+        self.merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
     def encode(self, text: str) -> bytes:
-        first, rest = chunks(text)
-        return np.array(self.merge(first), dtype="<u4").tobytes() + b"".join(self.memo.values_of(rest))
+        ends = [m.end() for m in _CUT.finditer(text)]
+        parts = [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)])]
+        return b"".join([self.merge(part, disallowed_special=()).astype("<u4").tobytes() for part in parts])
 
 
 @cache
