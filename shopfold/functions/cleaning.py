@@ -36,11 +36,6 @@ def scrub_non_finite(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def event_date(ts: Column) -> Column:
-    """Calendar date of a wall-clock time."""
-    return F.to_date(ts)
-
-
 def money(value: Column) -> Column:
     """A two-decimal amount as an exact decimal, so that sums and rounding are exact."""
     return value.cast("decimal(20,2)")

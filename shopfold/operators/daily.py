@@ -346,7 +346,7 @@ def activity_and_preferences(clicks: DataFrame, label: str = config.MISSING_KEY)
     )
 
 
-def daily_rows(clicks: DataFrame, start=None, end=None, nested: bool = True) -> DataFrame:
+def daily_rows(clicks: DataFrame, start=None, end=None, nested: bool = True, history: bool = True) -> DataFrame:
     """One row per user and date holding everything a profile folds in.
 
     Columns: user_id, event_date, the four times, total_visits, items and
@@ -354,12 +354,15 @@ def daily_rows(clicks: DataFrame, start=None, end=None, nested: bool = True) ->
     orders (NULL without purchases), cat and brand (maps of hundredths).
     Both inputs are partitioned by (user_id, event_date), so the join
     reuses that partitioning. Without ``nested`` only the activity aggregate runs
-    and orders, cat and brand are NULL (for reports that need only totals).
+    and orders, cat and brand are NULL (for reports that need only totals); without
+    ``history`` orders are NULL and purchases are not read for them.
     """
     base = user_clicks(clicks, start, end)
     items = F.when(F.col("purchases") > 0, F.col("purchases"))
     spend = F.when(F.col("purchases") > 0, F.round(F.col("spend"), 0).cast(DEC))
-    if nested:
+    if nested and not history:
+        joined = activity_and_preferences(base).withColumn("orders", F.lit(None).cast(ORDERS_TYPE))
+    elif nested:
         orders = day_orders(session_orders(base, by_day=True))
         joined = activity_and_preferences(base).join(orders, ["user_id", "event_date"], "left")
     else:

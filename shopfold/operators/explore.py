@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.functions.cleaning import scrub_non_finite
+from shopfold.operators.profiles import flatten_maps
 from shopfold.operators.segments import audience_size, chosen_members, segment_name_lists, user_segment_lists
 from shopfold.schemas import SERVED_FIELDS
-from shopfold.session import shared_dir
+from shopfold.session import work_dir
 
 
 def lookup_profiles(profiles: DataFrame, members: DataFrame, users: DataFrame) -> DataFrame:
@@ -30,38 +31,26 @@ def _check_page(page: int, size: int) -> int:
     return (page - 1) * size
 
 
-# Pages that end within this many rows are cut with a top-k sort; deeper pages
-# number every key by range partitions instead of sending the rows before the
-# page to one task.
-TOP_K_ROWS = 10_000
-
-
 def numbered_page(keys: DataFrame, key: str, skip: int, size: int) -> DataFrame:
     """Rows (key, position) of positions skip+1 .. skip+size in ascending ``key`` order.
 
-    ``keys`` holds distinct, non-NULL keys.
+    ``keys`` holds distinct, non-NULL keys. They are written once in ranges of
+    similar size; the number of keys in each range tells which ranges hold the
+    page, and only those are read again and sorted.
     """
-    if skip + size <= TOP_K_ROWS:
-        top = keys.select(key).orderBy(key).limit(skip + size)
-        ordered = top.agg(F.sort_array(F.collect_list(key)).alias("_keys"))
-        return ordered.select(F.posexplode("_keys").alias("_pos", key)).where(F.col("_pos") >= skip).select(
-            key, (F.col("_pos") + 1).cast("bigint").alias("position")
-        )
-    # Range-partition and sort, then pin the partitioning with a reliable checkpoint
-    # so that partition ids and row ids are stable across the two passes below.
-    shared_dir(keys.sparkSession)
-    ranged = keys.select(key).repartitionByRange(key).sortWithinPartitions(key).checkpoint()
-    tagged = ranged.select(key, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_rid"))
-    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    offsets, total = [], 0
-    for pid, n in counts:
-        offsets += [F.lit(pid), F.lit(total)]
-        total += n
-    start = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
-    # Within a partition, monotonically_increasing_id is the partition id shifted by 33 bits plus the row index.
-    local = F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    position = (start + local + 1).cast("bigint")
-    return tagged.select(key, position.alias("position")).where(
+    spark = keys.sparkSession
+    path = work_dir(spark, "page-keys")
+    keys.select(key).repartitionByRange(key).select(key, F.spark_partition_id().alias("_range")).write.parquet(path)
+    ranges = spark.read.schema(keys.select(key, F.lit(0).alias("_range")).schema).parquet(path)
+    before, starts = 0, {}
+    for part, count in sorted(tuple(r) for r in ranges.groupBy("_range").count().collect()):
+        if before < skip + size and before + count > skip:
+            starts[part] = before
+        before += count
+    start = F.coalesce(*[F.when(F.col("_range") == part, F.lit(n)) for part, n in starts.items()], F.lit(0))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    held = ranges.where(F.col("_range").isin(list(starts)))
+    return held.select(key, (start + place).cast("bigint").alias("position")).where(
         (F.col("position") > skip) & (F.col("position") <= skip + size)
     )
 
@@ -91,13 +80,8 @@ def flatten_orders(profiles: DataFrame) -> DataFrame:
 
 def flatten_preferences(profiles: DataFrame) -> DataFrame:
     """Rows (user_id, kind, pref_key, score, strength); strength is capped at 100."""
-    cat = profiles.select(
-        "user_id", F.lit("category").alias("kind"), F.explode("category_preferences").alias("pref_key", "score")
-    ).withColumn("strength", F.least(F.col("score") * 20, F.lit(100.0)))
-    brand = profiles.select(
-        "user_id", F.lit("brand").alias("kind"), F.explode("brand_preferences").alias("pref_key", "score")
-    ).withColumn("strength", F.least(F.col("score") * 100, F.lit(100.0)))
-    return cat.unionByName(brand)
+    scale = F.when(F.col("kind") == "category", F.lit(20)).otherwise(F.lit(100))
+    return flatten_maps(profiles).withColumn("strength", F.least(F.col("score") * scale, F.lit(100.0)))
 
 
 def segment_profile_page(

@@ -296,7 +296,7 @@ def first_day_profiles(
 
 
 def _joined(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date,
-            nested: bool = True) -> DataFrame:
+            nested: bool = True, history: bool = True) -> DataFrame:
     """Per user: the date-sorted array of daily rows and the previous snapshot row
     (struct ``prev``, NULL for new users).
 
@@ -305,7 +305,7 @@ def _joined(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date
     user_id, so later joins by user (the support side of the unified profile)
     need no further shuffle.
     """
-    daily = daily_rows(clicks, start, end, nested)
+    daily = daily_rows(clicks, start, end, nested, history)
     day_type = daily.select(F.struct(*day_struct_columns()).alias("d")).schema["d"].dataType
     prev_cols = PROFILE_COLUMNS[1:]
     prev_type = previous.select(F.struct(*prev_cols).alias("p")).schema["p"].dataType
@@ -334,6 +334,7 @@ def fold_profiles(
     tiers: TierLimits = config.DAILY_TIERS,
     first_tiers: TierLimits = config.FIRST_RUN_TIERS,
     churn: ChurnLimits = config.DEFAULT_CHURN,
+    history: bool = True,
 ) -> DataFrame:
     """Labelled snapshots from ``start`` to ``end``: the last one, or with ``every_day``
     one per day (``update_day`` tells them apart).
@@ -341,7 +342,8 @@ def fold_profiles(
     Equal to merging each day into the day before in date order, starting from
     ``previous``. With ``previous`` None the first day is the unmerged daily
     profile labelled with ``first_tiers``, as on a first run. Days without
-    clicks still relabel every known user.
+    clicks still relabel every known user. Without ``history`` no order is read or
+    built and every ``purchase_history`` is empty.
     """
     s, e = as_date(start), as_date(end)
     if e < s:
@@ -350,7 +352,9 @@ def fold_profiles(
     if bootstrap:
         spark = clicks.sparkSession
         previous = spark.createDataFrame([], clicks_profile_schema())
-    joined = _joined(previous, clicks, s, e)
+    if not history:
+        previous = previous.withColumn("purchase_history", F.lit(None).cast(ORDERS_TYPE))
+    joined = _joined(previous, clicks, s, e, history=history)
 
     if every_day:
         # A user exists from the start (known before) or from the first day with clicks.
@@ -422,13 +426,16 @@ def merge_preferences(previous: DataFrame, clicks: DataFrame, day) -> DataFrame:
 
 
 def flatten_maps(profiles: DataFrame) -> DataFrame:
-    cat = profiles.select(
-        "user_id", F.lit("category").alias("kind"), F.explode("category_preferences").alias("pref_key", "score")
-    )
-    brand = profiles.select(
-        "user_id", F.lit("brand").alias("kind"), F.explode("brand_preferences").alias("pref_key", "score")
-    )
-    return cat.unionByName(brand)
+    """Rows (user_id, kind, pref_key, score) of both preference maps, in one pass."""
+
+    def entries(kind: str) -> Column:
+        return F.transform(
+            F.map_entries(f"{kind}_preferences"),
+            lambda e: F.struct(F.lit(kind).alias("kind"), e["key"].alias("pref_key"), e["value"].alias("score")),
+        )
+
+    both = F.flatten(F.array_compact(F.array(entries("category"), entries("brand"))))
+    return profiles.select("user_id", F.inline(both))
 
 
 def merge_purchase_history(previous: DataFrame, clicks: DataFrame, day) -> DataFrame:

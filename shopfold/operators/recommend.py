@@ -1,33 +1,30 @@
 """Product recommendations: explicit ALS on weighted interactions, with a popularity
 fallback for users the model has not seen.
 
-Scoring every product for every user is what top-k recommendation needs. It
-runs per partition of user factors against the product factors, shipped to
-executors in broadcast chunks whose size is checked first; each chunk keeps
-only k candidates per user, so the final ranking touches k x chunks rows per
-user. Ties in predicted rating go to the lower product id.
+Scoring every product for every user is what top-k recommendation needs. Users
+and products are dealt into blocks, each pair of blocks is scored in one step,
+and a pair keeps only k candidates per user for the final ranking. Ties in
+predicted rating go to the lower product id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.functions.weights import event_weight
 from shopfold.operators.daily import rows_in_days, user_clicks
-from shopfold.session import shared_dir
+from shopfold.session import shared_dir, work_dir
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-# Product factors shipped to executors at once; larger catalogues go in several chunks.
-MAX_FACTOR_BYTES = 64 * 1024 * 1024
-# Scores held in memory per task at once (user rows x products).
-MAX_SCORES_PER_BLOCK = 8_000_000
+# Users, and products, in a block; a pair of blocks is scored in memory at once.
+BLOCK_ROWS = 2048
 
 
 def drop_incomplete(clicks: DataFrame, required=("user_id", "product_id", "event_type")) -> DataFrame:
@@ -76,14 +73,15 @@ def fallback_recommendations(users: DataFrame, popular: DataFrame) -> DataFrame:
                         .alias("recommendations"))
 
 
-def _check_int32(ratings: DataFrame) -> None:
-    bounds = ratings.agg(
-        F.min("user_id").alias("u0"), F.max("user_id").alias("u1"),
-        F.min("product_id").alias("p0"), F.max("product_id").alias("p1"),
-    ).first()
-    for name, lo, hi in (("user_id", bounds["u0"], bounds["u1"]), ("product_id", bounds["p0"], bounds["p1"])):
-        if lo is not None and (lo < INT32_MIN or hi > INT32_MAX):
-            raise ValueError(f"{name} values must fit 32-bit integers for the recommender (found {lo}..{hi})")
+def _has_int32_ids(ratings: DataFrame) -> bool:
+    """False for no ratings at all; raises ValueError for ids beyond 32 bits."""
+    ids = ("user_id", "product_id")
+    bounds = ratings.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ids for f in (F.min, F.max)]).first()
+    for name in ids:
+        low, high = bounds[f"min_{name}"], bounds[f"max_{name}"]
+        if low is not None and (low < INT32_MIN or high > INT32_MAX):
+            raise ValueError(f"{name} values must fit 32-bit integers for the recommender (found {low}..{high})")
+    return bounds["min_user_id"] is not None
 
 
 def train_recommender(
@@ -98,13 +96,16 @@ def train_recommender(
 
     ``blocks`` (user and item blocks, ALS's unit of parallelism) defaults to the
     session's default parallelism. Iterations checkpoint into the shared
-    checkpoint folder, so a lost executor does not replay the whole lineage.
+    checkpoint folder, so a lost executor does not replay the whole lineage. The
+    ratings are written there first, so they are computed once.
     """
-    if ratings.isEmpty():
-        return None
-    _check_int32(ratings)
     spark = ratings.sparkSession
     shared_dir(spark)
+    path = work_dir(spark, "ratings")
+    ratings.write.parquet(path)
+    ratings = spark.read.schema(ratings.schema).parquet(path)
+    if not _has_int32_ids(ratings):
+        return None
     blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     data = ratings.select(
         F.col("user_id").cast("int").alias("user_id"),
@@ -146,66 +147,46 @@ def product_factors(model: ALSModel) -> DataFrame:
     return model.itemFactors.select(F.col("id").cast("bigint").alias("product_id"), "features")
 
 
-def _top_k_block(users: np.ndarray, factors: np.ndarray, ids: np.ndarray, k: int):
-    """Per user row: indices of the k best products by (score desc, id asc)."""
-    scores = users @ factors.T
-    n = scores.shape[1]
-    out_idx, out_score = [], []
-    for row in scores:
-        if n > k:
-            kth = np.partition(row, n - k)[n - k]
-            cand = np.nonzero(row >= kth)[0]
-        else:
-            cand = np.arange(n)
-        order = np.lexsort((ids[cand], -row[cand]))[:k]
-        out_idx.append(cand[order])
-        out_score.append(row[cand[order]])
-    return out_idx, out_score
-
-
-def _score_chunk(spark, users: DataFrame, chunk: pd.DataFrame, k: int) -> DataFrame:
-    ids = chunk["product_id"].to_numpy(dtype=np.int64)
-    mat = np.vstack(chunk["features"].to_numpy()).astype(np.float64) if len(chunk) else np.zeros((0, 1))
-    shared = spark.sparkContext.broadcast((ids, mat))
-    block_rows = max(1, MAX_SCORES_PER_BLOCK // max(1, len(ids)))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pids, factors = shared.value
-        for batch in batches:
-            for lo in range(0, len(batch), block_rows):
-                part = batch.iloc[lo : lo + block_rows]
-                u = np.vstack(part["features"].to_numpy()).astype(np.float64)
-                idx, sc = _top_k_block(u, factors, pids, k)
-                yield pd.DataFrame(
-                    {
-                        "user_id": np.repeat(part["user_id"].to_numpy(), [len(i) for i in idx]),
-                        "product_id": np.concatenate([pids[i] for i in idx]) if idx else np.array([], np.int64),
-                        "score": np.concatenate(sc) if sc else np.array([], np.float64),
-                    }
-                )
-
-    return users.mapInPandas(score, "user_id bigint, product_id bigint, score double")
+def _best_of_blocks(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Scores a block of users with a block of products and keeps each user's k best."""
+
+    def run(users: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or products.empty:
+            return pd.DataFrame({"user_id": [], "product_id": [], "score": []})
+        products = products.sort_values("product_id")
+        left, right = (np.vstack(x["features"].to_numpy()).astype(np.float64) for x in (users, products))
+        scores = left @ right.T
+        keep = min(k, len(products))
+        least = np.partition(scores, -keep, axis=1)[:, [-keep]]
+        above, level = scores > least, scores == least
+        # Of the products level with the last place, those with the lowest ids fill the places left.
+        places = keep - above.sum(axis=1, keepdims=True)
+        user, product = np.nonzero(above | level & (level.cumsum(axis=1, dtype=np.int32) <= places))
+        return pd.DataFrame({
+            "user_id": users["user_id"].to_numpy()[user],
+            "product_id": products["product_id"].to_numpy()[product],
+            "score": scores[user, product],
+        })
+
+    return run
 
 
 def recommend_known_users(model: ALSModel, k: int = config.RECOMMENDATIONS) -> DataFrame:
     """Per known user, the k product ids of highest predicted rating (ties by lower id)."""
-    spark = model.userFactors.sparkSession
-    users = user_factors(model)
-    products = product_factors(model)
-    n_products = products.count()
-    if n_products == 0:
-        return users.select("user_id", F.array().cast("array<bigint>").alias("recommendations"))
-    bytes_per_product = 8 + 8 * model.rank
-    n_chunks = max(1, -(-n_products * bytes_per_product // MAX_FACTOR_BYTES))
-    parts = []
-    for c in range(n_chunks):
-        chunk_df = products if n_chunks == 1 else products.where(
-            F.pmod(F.xxhash64("product_id"), F.lit(n_chunks)) == c
-        )
-        parts.append(_score_chunk(spark, users, chunk_df.toPandas(), k))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
+    users, products = user_factors(model), product_factors(model)
+    user_blocks, product_blocks = (-(-factors.count() // BLOCK_ROWS) or 1 for factors in (users, products))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def dealt(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    left = users.select("*", dealt("user_id", user_blocks).alias("ub"), every(product_blocks).alias("pb"))
+    right = products.select("*", dealt("product_id", product_blocks).alias("pb"), every(user_blocks).alias("ub"))
+    scored = left.groupBy("ub", "pb").cogroup(right.groupBy("ub", "pb")).applyInPandas(
+        _best_of_blocks(k), "user_id bigint, product_id bigint, score double"
+    )
     ranked = scored.groupBy("user_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "product_id"))), 1, k).alias("r")
     )

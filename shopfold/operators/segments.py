@@ -1,15 +1,18 @@
 """Rule-based segments: evaluation over profiles and maintenance of memberships.
 
-Rules are segment definitions, so they are few; only they reach the driver,
-where they become Column predicates. Every segment is then evaluated in one
-scan of the profiles: each row emits the ids of the rules or segments it
-passes, with no join and no shuffle.
+Rules become Column predicates, a group of whole segments at a time. Every
+segment of a group is evaluated in one scan of the profiles: each row emits the
+ids of the rules or segments it passes, with no join and no shuffle.
+Memberships are joined with the segment definitions, whose size Spark knows, so
+it broadcasts them when they are few.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,52 +25,43 @@ from shopfold.functions.rules import (
     segment_predicate,
 )
 
-log = logging.getLogger("shopfold.segments")
+# Rules compiled into one scan of the profiles; a segment's rules stay together.
+RULES_PER_SCAN = 1000
 
-# Segment rules are authored definitions; refuse a rule table beyond this size
-# rather than pull an unbounded table onto the driver.
-MAX_RULES = 100_000
 
+def active_segments(segments: DataFrame) -> DataFrame:
+    """Ids (segment_id) of the active segments."""
+    return segments.where(F.col("is_active") & F.col("segment_id").isNotNull()).select("segment_id").distinct()
 
-def segment_ids(segments: DataFrame, active_only: bool = False) -> list[int]:
-    """Ids of the defined (or only the active) segments; definitions are few, and a
-    table beyond MAX_RULES rows is refused rather than pulled onto the driver."""
-    rows = segments.where(F.col("is_active") == F.lit(True)) if active_only else segments
-    ids = [r["segment_id"] for r in rows.select("segment_id").limit(MAX_RULES + 1).collect()]
-    if len(ids) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} segments; refusing to collect them on the driver")
-    return sorted(i for i in ids if i is not None)
 
-
-def segment_names(segments: DataFrame) -> dict[int, str]:
-    rows = segments.select("segment_id", "segment_name").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} segments; refusing to collect them on the driver")
-    return {r["segment_id"]: r["segment_name"] for r in rows if r["segment_id"] is not None}
-
-
-def load_rules(rules: DataFrame) -> list:
-    rows = rules.select("rule_id", "segment_id", "field", "operator", "value", "logic").limit(MAX_RULES + 1)
-    collected = rows.collect()
-    if len(collected) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} segment rules; refusing to compile them on the driver")
-    return rules_from_rows(collected)
-
-
-def _emit(profiles: DataFrame, cases: list[tuple[int, Column]], id_name: str) -> DataFrame:
-    """Rows (id, user_id) for every case a profile passes, in one pass over the profiles."""
-    if not cases:
-        spark = profiles.sparkSession
-        return spark.createDataFrame([], f"{id_name} bigint, user_id bigint")
-    hits = F.array_compact(
-        F.array(*[F.when(pred, F.lit(i).cast("bigint")) for i, pred in cases])
-    )
-    return profiles.select(F.explode(hits).alias(id_name), "user_id")
-
-
-def compiled(profiles: DataFrame, rules: DataFrame) -> list[CompiledRule]:
+def compiled_groups(profiles: DataFrame, rules: DataFrame) -> Iterator[list[CompiledRule]]:
+    """The rules in order of segment, compiled in groups of about RULES_PER_SCAN."""
     schema = scrub_non_finite(profiles).schema
-    return [compile_rule(r, schema) for r in load_rules(rules)]
+    columns = rules.select("rule_id", "segment_id", "field", "operator", "value", "logic")
+    group: list[CompiledRule] = []
+    ordered = rules_from_rows(columns.orderBy("segment_id", "rule_id").toLocalIterator())
+    for _, own in groupby(ordered, key=lambda rule: rule.segment_id):
+        found = [compile_rule(rule, schema) for rule in own]
+        if group and len(group) + len(found) > RULES_PER_SCAN:
+            yield group
+            group = []
+        group += found
+    if group:
+        yield group
+
+
+def _evaluate(profiles: DataFrame, rules: DataFrame, id_name: str,
+              cases: Callable[[list[CompiledRule]], list[tuple[int, Column]]]) -> DataFrame:
+    """Rows (id, user_id) for every case a profile passes, in one pass per group of rules."""
+    profiles = scrub_non_finite(profiles)
+    parts = []
+    for group in compiled_groups(profiles, rules):
+        if found := cases(group):
+            hits = F.array_compact(F.array(*[F.when(pred, F.lit(i).cast("bigint")) for i, pred in found]))
+            parts.append(profiles.select(F.explode(hits).alias(id_name), "user_id"))
+    if not parts:
+        return profiles.sparkSession.createDataFrame([], f"{id_name} bigint, user_id bigint")
+    return reduce(DataFrame.union, parts)
 
 
 def filter_by_rule(profiles: DataFrame, rules: DataFrame) -> DataFrame:
@@ -75,56 +69,38 @@ def filter_by_rule(profiles: DataFrame, rules: DataFrame) -> DataFrame:
 
     Invalid rules (unknown operator, unparseable value) pass nobody.
     """
-    profiles = scrub_non_finite(profiles)
-    rules_c = compiled(profiles, rules)
-    cases = [(c.rule.rule_id, c.predicate) for c in rules_c if c.valid]
-    return _emit(profiles, cases, "rule_id")
-
-
-def segment_predicates(profiles: DataFrame, rules: DataFrame, strict: bool = False,
-                       segment_ids=None) -> dict[int, Column]:
-    rules_c = compiled(profiles, rules)
-    by_segment: dict[int, list[CompiledRule]] = {}
-    for c in rules_c:
-        by_segment.setdefault(c.rule.segment_id, []).append(c)
-    out = {}
-    for seg in sorted(by_segment):
-        if segment_ids is not None and seg not in segment_ids:
-            continue
-        out[seg] = segment_predicate(by_segment[seg], seg, strict).predicate
-    return out
+    return _evaluate(profiles, rules, "rule_id",
+                     lambda group: [(c.rule.rule_id, c.predicate) for c in group if c.valid])
 
 
 def skipped_rules(profiles: DataFrame, rules: DataFrame) -> list[int]:
     """Ids of the rules a segment evaluation skips."""
-    return sorted(c.rule.rule_id for c in compiled(profiles, rules) if not c.valid)
+    return sorted(c.rule.rule_id for group in compiled_groups(profiles, rules) for c in group if not c.valid)
 
 
 def filter_by_rules(profiles: DataFrame, rules: DataFrame, strict: bool = False) -> DataFrame:
     """Rows (segment_id, user_id) for every segment of the rule table and matching user."""
-    profiles = scrub_non_finite(profiles)
-    preds = segment_predicates(profiles, rules, strict)
-    return _emit(profiles, sorted(preds.items()), "segment_id")
+
+    def predicates(group: list[CompiledRule]) -> list[tuple[int, Column]]:
+        by_segment = groupby(group, key=lambda c: c.rule.segment_id)
+        return [(segment, segment_predicate(list(own), segment, strict).predicate) for segment, own in by_segment]
+
+    return _evaluate(profiles, rules, "segment_id", predicates)
 
 
-def evaluated_segments(segments: DataFrame, rules: DataFrame) -> list[int]:
-    """Ids of active segments that have at least one rule."""
-    with_rules = {r.segment_id for r in load_rules(rules)}
-    return [i for i in segment_ids(segments, active_only=True) if i in with_rules]
+def evaluated_segments(segments: DataFrame, rules: DataFrame) -> DataFrame:
+    """Ids (segment_id) of active segments that have at least one rule."""
+    return active_segments(segments).join(rules.select("segment_id"), "segment_id", "left_semi")
 
 
 def assign_segments(profiles: DataFrame, segments: DataFrame, rules: DataFrame, at,
                     strict: bool = False) -> DataFrame:
     """New members (user_id, segment_id, assigned_at) of every active segment with rules."""
-    active_ids = set(segment_ids(segments, active_only=True))
-    profiles = scrub_non_finite(profiles)
-    preds = segment_predicates(profiles, rules, strict, segment_ids=active_ids)
     if isinstance(at, str):
         at = dt.datetime.fromisoformat(at)
     stamp = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
-    return _emit(profiles, sorted(preds.items()), "segment_id").select(
-        "user_id", "segment_id", stamp.alias("assigned_at")
-    )
+    rules = rules.join(active_segments(segments), "segment_id", "left_semi")
+    return filter_by_rules(profiles, rules, strict).select("user_id", "segment_id", stamp.alias("assigned_at"))
 
 
 def insert_new_members(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -135,23 +111,18 @@ def insert_new_members(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def refresh_memberships(stored: DataFrame, candidates: DataFrame, evaluated) -> DataFrame:
-    """Members of the ``evaluated`` segment ids replaced by the candidates; others kept.
-
-    The ids are a short list, so stored rows are filtered in place: no join on
-    segment_id, whose values can be very unevenly filled.
-    """
-    ids = [int(i) for i in evaluated]
-    kept = stored.where(~F.coalesce(F.col("segment_id").isin(ids), F.lit(False))) if ids else stored
+def refresh_memberships(stored: DataFrame, candidates: DataFrame, evaluated: DataFrame) -> DataFrame:
+    """Members of the ``evaluated`` segments (segment_id) replaced by the candidates; others kept."""
+    kept = stored.join(evaluated, "segment_id", "left_anti")
     return kept.select("user_id", "segment_id", "assigned_at").unionByName(
         candidates.select("user_id", "segment_id", "assigned_at")
     )
 
 
 def prune_memberships(members: DataFrame, segments: DataFrame) -> DataFrame:
-    """Members of segments that exist and are active (a filter on the short id list)."""
-    active = segment_ids(segments, active_only=True)
-    return members.where(F.col("segment_id").isin(active)).select("user_id", "segment_id", "assigned_at")
+    """Members of segments that exist and are active."""
+    kept = members.join(active_segments(segments), "segment_id", "left_semi")
+    return kept.select("user_id", "segment_id", "assigned_at")
 
 
 def user_segment_lists(members: DataFrame) -> DataFrame:
@@ -163,19 +134,17 @@ def user_segment_lists(members: DataFrame) -> DataFrame:
 
 def segment_name_lists(members: DataFrame, segments: DataFrame, unknown: str = "Unknown") -> DataFrame:
     """Per user: sorted segment ids and their names joined by ", " (``unknown`` for ids
-    missing from the definitions).
-
-    Names come from a literal map of the (few) definitions, so members are never
-    joined on segment_id.
-    """
-    names = segment_names(segments)
-    entries = [x for i, n in sorted(names.items()) for x in (F.lit(i).cast("bigint"), F.lit(n))]
-    lookup = F.create_map(*entries) if entries else F.create_map().cast("map<bigint,string>")
-    lists = members.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.array_sort(F.collect_set("segment_id")).alias("segments_list")
+    missing from the definitions)."""
+    names = segments.groupBy("segment_id").agg(F.max("segment_name").alias("segment_name"))
+    known = members.where(F.col("user_id").isNotNull() & F.col("segment_id").isNotNull())
+    named = known.select("user_id", "segment_id").join(names, "segment_id", "left")
+    entry = F.struct("segment_id", F.coalesce("segment_name", F.lit(unknown)).alias("name"))
+    lists = named.groupBy("user_id").agg(F.array_sort(F.collect_set(entry)).alias("entries"))
+    return lists.select(
+        "user_id",
+        F.col("entries.segment_id").alias("segments_list"),
+        F.array_join("entries.name", ", ").alias("segment_names"),
     )
-    label = F.transform("segments_list", lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(unknown)))
-    return lists.select("user_id", "segments_list", F.array_join(label, ", ").alias("segment_names"))
 
 
 def attach_segments(profiles: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:

@@ -67,10 +67,11 @@ def backfill(
     if from_root:
         previous = snapshots.read_snapshot(spark, snapshot_root, s - dt.timedelta(days=1), CLICK_PROFILE)
     every = profiles.fold_profiles(previous, clicks, s, e, every_day=True)
-    snapshots.write_days(every, snapshot_root)
+    snapshots.write_days(every, snapshot_root, s, e)
     return snapshots.read_snapshot(spark, snapshot_root, e, CLICK_PROFILE)
 
 
-def profiles_as_of(clicks: DataFrame, previous: DataFrame, start, as_of) -> DataFrame:
-    """The lifetime snapshot of ``as_of`` without writing the days in between."""
-    return profiles.fold_profiles(previous, clicks, start, as_of)
+def profiles_as_of(clicks: DataFrame, previous: DataFrame, start, as_of, history: bool = True) -> DataFrame:
+    """The lifetime snapshot of ``as_of`` without writing the days in between; without
+    ``history`` its order histories are left empty."""
+    return profiles.fold_profiles(previous, clicks, start, as_of, history=history)

@@ -43,13 +43,14 @@ def refresh_chosen_segments(
     is active without rules keeps its members; an inactive one loses them. Raises
     ValueError for ids that no definition has, before anything is written.
     """
-    chosen = segment_defs.where(F.col("segment_id").isin(sorted(set(ids))))
-    known = set(seg.segment_ids(chosen, active_only=False))
-    if unknown := set(ids) - known:
+    ids = set(ids)
+    chosen = segment_defs.where(F.col("segment_id").isin(sorted(ids)))
+    known = {r.segment_id for r in chosen.select("segment_id").distinct().collect()}
+    if unknown := ids - known:
         raise ValueError(f"undefined segments: {sorted(unknown)}")
-    inactive = known - set(seg.segment_ids(chosen, active_only=True))
+    inactive = chosen.select("segment_id").join(seg.active_segments(chosen), "segment_id", "left_anti")
     candidates = seg.assign_segments(profiles, chosen, rules, at)
-    replaced = inactive | set(seg.evaluated_segments(chosen, rules))
+    replaced = inactive.union(seg.evaluated_segments(chosen, rules))
     refreshed = seg.refresh_memberships(stored, candidates, replaced)
     refreshed.write.mode("errorifexists").parquet(out_path)
     return profiles.sparkSession.read.schema(MEMBERS).parquet(out_path)

@@ -215,8 +215,25 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def unified_profile(spark: SparkSession, root: str, as_of=SERVING_DAY, prior_day=PRIOR_DAY) -> DataFrame:
     clicks_side = lifetime_profiles(spark, root, as_of, prior_day)
-    support_side = support.support_profile(tables.support(spark, root), as_of)
-    return join_unified(clicks_side, support_side, as_of)
+    return join_unified(clicks_side, support.support_profile(tables.support(spark, root), as_of), as_of)
+
+
+def _rule_profiles(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Unified profiles with empty order histories, which no segment rule can compare."""
+    clicks_side = profile_jobs.profiles_as_of(
+        tables.clicks(spark, root), tables.prior_profiles(spark, root), _next(PRIOR_DAY), as_of, history=False
+    )
+    return join_unified(clicks_side, support.support_profile(tables.support(spark, root), as_of), as_of)
+
+
+def _listed_profiles(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Unified profiles with empty histories and preferences, for lists that show neither."""
+    totals = profiles.lifetime_totals(
+        tables.prior_profiles(spark, root), tables.clicks(spark, root), _next(PRIOR_DAY), as_of
+    )
+    nested = ("purchase_history", "category_preferences", "brand_preferences")
+    clicks_side = totals.withColumns({c: F.lit(None).cast(UNIFIED_PROFILE[c].dataType) for c in nested})
+    return join_unified(clicks_side, support.support_profile(tables.support(spark, root), as_of), as_of)
 
 
 def publish_profiles(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataFrame:
@@ -231,16 +248,16 @@ def publish_profiles(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataF
 
 
 def filter_by_rule(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataFrame:
-    return segments.filter_by_rule(unified_profile(spark, root, as_of), tables.segment_rules(spark, root))
+    return segments.filter_by_rule(_rule_profiles(spark, root, as_of), tables.segment_rules(spark, root))
 
 
 def filter_by_rules(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataFrame:
-    return segments.filter_by_rules(unified_profile(spark, root, as_of), tables.segment_rules(spark, root))
+    return segments.filter_by_rules(_rule_profiles(spark, root, as_of), tables.segment_rules(spark, root))
 
 
 def assign_segments(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASSIGN_AT) -> DataFrame:
     return segments.assign_segments(
-        unified_profile(spark, root, as_of), tables.segment_defs(spark, root), tables.segment_rules(spark, root), at
+        _rule_profiles(spark, root, as_of), tables.segment_defs(spark, root), tables.segment_rules(spark, root), at
     )
 
 
@@ -251,7 +268,7 @@ def insert_new_members(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASS
 def refresh_memberships(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASSIGN_AT) -> DataFrame:
     """Writes the refreshed memberships as a new snapshot and returns it."""
     return segment_jobs.refresh_segments(
-        unified_profile(spark, root, as_of),
+        _rule_profiles(spark, root, as_of),
         tables.memberships(spark, root),
         tables.segment_defs(spark, root),
         tables.segment_rules(spark, root),
@@ -265,7 +282,7 @@ def refresh_chosen_segments(
 ) -> DataFrame:
     """After an edit of the segments ``ids``: their members anew, all other members as stored."""
     return segment_jobs.refresh_chosen_segments(
-        unified_profile(spark, root, as_of),
+        _rule_profiles(spark, root, as_of),
         tables.memberships(spark, root),
         tables.segment_defs(spark, root),
         tables.segment_rules(spark, root),
@@ -290,19 +307,19 @@ def user_segment_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_segments(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataFrame:
     return segments.attach_segments(
-        unified_profile(spark, root, as_of), tables.memberships(spark, root), tables.segment_defs(spark, root)
+        _listed_profiles(spark, root, as_of), tables.memberships(spark, root), tables.segment_defs(spark, root)
     )
 
 
 def profiles_in_segments(spark: SparkSession, root: str, ids=CHOSEN_SEGMENTS, as_of=SERVING_DAY) -> DataFrame:
     return segments.profiles_in_segments(
-        unified_profile(spark, root, as_of), tables.memberships(spark, root), ids
+        _listed_profiles(spark, root, as_of), tables.memberships(spark, root), ids
     ).select("user_id")
 
 
 def audience_size(spark: SparkSession, root: str, ids=CHOSEN_SEGMENTS, size: int = 10,
                   as_of=SERVING_DAY) -> DataFrame:
-    return segments.audience_size(unified_profile(spark, root, as_of), tables.memberships(spark, root), ids, size)
+    return segments.audience_size(_listed_profiles(spark, root, as_of), tables.memberships(spark, root), ids, size)
 
 
 def segment_sizes(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASSIGN_AT) -> DataFrame:
@@ -314,19 +331,25 @@ def scrub_non_finite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_profiles(spark: SparkSession, root: str, segment_id: int = 4, as_of=SERVING_DAY) -> DataFrame:
+    """Only the requested users' clicks and stored profiles are folded."""
     members = tables.memberships(spark, root)
     wanted = members.where(F.col("segment_id") == segment_id).select("user_id").distinct()
-    return explore.lookup_profiles(unified_profile(spark, root, as_of), members, wanted)
+    clicks, prior = (
+        table(spark, root).join(wanted, "user_id", "left_semi") for table in (tables.clicks, tables.prior_profiles)
+    )
+    clicks_side = profile_jobs.profiles_as_of(clicks, prior, _next(PRIOR_DAY), as_of, history=False)
+    support_side = support.support_profile(tables.support(spark, root), as_of)
+    return explore.lookup_profiles(join_unified(clicks_side, support_side, as_of), members, wanted)
 
 
 def page_profiles(spark: SparkSession, root: str, page: int = 3, size: int = 10, as_of=SERVING_DAY) -> DataFrame:
-    return explore.page_profiles(unified_profile(spark, root, as_of), page, size)
+    return explore.page_profiles(_listed_profiles(spark, root, as_of), page, size)
 
 
 def segment_profile_page(spark: SparkSession, root: str, ids=CHOSEN_SEGMENTS, page: int = 1, size: int = 10,
                          as_of=SERVING_DAY) -> DataFrame:
     return explore.segment_profile_page(
-        unified_profile(spark, root, as_of), tables.memberships(spark, root), tables.segment_defs(spark, root),
+        _listed_profiles(spark, root, as_of), tables.memberships(spark, root), tables.segment_defs(spark, root),
         ids, page, size,
     )
 

@@ -90,17 +90,6 @@ CLICK_PROFILE = T.StructType(
     + _fields("segments string, churn_risk string, update_day date")
 )
 
-SUPPORT_PROFILE_COLUMNS = [
-    "total_support_interactions",
-    "total_calls",
-    "total_chats",
-    "total_tickets",
-    "last_support_interaction_time",
-    "avg_satisfaction_score",
-    "support_prone_flag",
-    "most_frequent_issue_category",
-]
-
 UNIFIED_PROFILE = T.StructType(
     list(CLICK_PROFILE.fields)
     + _fields(
@@ -156,8 +145,3 @@ TIME_FIELDS = frozenset(
 
 # Map columns a rule can reach into with ``column.key``.
 MAP_FIELDS = frozenset({"category_preferences", "brand_preferences", "most_frequent_issue_category"})
-
-
-def ddl(schema: T.StructType) -> str:
-    """DDL text of a schema, for readers that take one."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

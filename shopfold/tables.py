@@ -1,13 +1,15 @@
 """Readers for the input tables of a warehouse folder.
 
 A warehouse folder holds one Parquet dataset per table (``<name>.parquet``).
-Readers select columns by name so that Parquet scans prune the rest.
+Reading a table also applies the session settings that the operators assume.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfold.session import configure
+
 CLICK_LOG = "click_log"
 SUPPORT_LOG = "support_log"
 TOPIC_MESSAGES = "topic_messages"
@@ -22,7 +24,7 @@ def path(root: str, name: str) -> str:
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(path(root, name))
+    return configure(spark).read.parquet(path(root, name))
 
 
 def clicks(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,12 @@ def test_a_day_without_rows_replaces_its_metrics(spark, tables_dir, tmp_path):
     write_day_metrics(clicks.limit(0), support.limit(0), str(tmp_path), "2023-10-05")
     after = {str(r.date) for r in read_metrics(spark, str(tmp_path)).select("date").distinct().collect()}
     assert (before, after) == ({"2023-10-05", "2023-10-06"}, {"2023-10-06"})
+
+
+def test_a_restated_day_without_rows_becomes_empty(spark, tmp_path):
+    def days(*found):
+        return spark.createDataFrame([(1, dt.date(2023, 10, d)) for d in found], "user_id long, update_day date")
+
+    snapshots.write_days(days(1, 2, 3), str(tmp_path), "2023-10-01", "2023-10-03")
+    snapshots.write_days(days(1), str(tmp_path), "2023-10-01", "2023-10-02")
+    assert [snapshots.read_snapshot(spark, str(tmp_path), f"2023-10-0{d}").count() for d in (1, 2, 3)] == [1, 0, 1]

@@ -189,7 +189,11 @@ def test_non_object_payloads_are_kept_as_text(spark):
 def test_encoded_clicks_land_through_the_stream_as_the_click_log(spark, tables_dir, tmp_path):
     clicks = tables.clicks(spark, tables_dir)
     folder, out, ck = str(tmp_path / "msgs"), str(tmp_path / "lake"), str(tmp_path / "ck")
-    messages.write_message_files(messages.encode_click_messages(clicks).drop("event_id"), folder)
+    encoded = messages.encode_click_messages(clicks).drop("event_id")
+    encoded.withColumns({
+        "partition": F.spark_partition_id(), "offset": F.monotonically_increasing_id(),
+        "timestamp": F.current_timestamp(), "timestampType": F.lit(0),
+    }).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType").write.parquet(folder)
     ingest.ingest_one(spark, ingest.FileSource(folder), "click", out, ck)
     landed = spark.read.parquet(out).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
     cols = ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price",

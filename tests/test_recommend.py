@@ -55,13 +55,12 @@ def test_top_k_is_exact_with_ties_to_lower_ids(trained):
         assert got[uid] == [int(i) for i in ids[order]]
 
 
-def test_chunked_scoring_equals_single_chunk(trained, monkeypatch):
+def test_scoring_in_many_blocks_equals_one_block(trained, monkeypatch):
     _, _, _, model = trained
     whole = {r.user_id: r.recommendations for r in recommend.recommend_known_users(model, 5).collect()}
-    monkeypatch.setattr(recommend, "MAX_FACTOR_BYTES", 2000)
-    monkeypatch.setattr(recommend, "MAX_SCORES_PER_BLOCK", 500)
-    chunked = {r.user_id: r.recommendations for r in recommend.recommend_known_users(model, 5).collect()}
-    assert chunked == whole
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 60)
+    blocks = {r.user_id: r.recommendations for r in recommend.recommend_known_users(model, 5).collect()}
+    assert blocks == whole
 
 
 def test_all_recommendations_cover_known_and_new_users_once(trained):

@@ -272,15 +272,43 @@ def test_strict_mode_applies_every_and_rule_and_rejects_bad_rules(spark, four):
         members_of(spark, four, [("churn_risk", "=", "High", None)], strict=True)
 
 
-def test_deep_pages_number_by_range_partitions(spark, unified, monkeypatch):
+def test_first_middle_and_last_page_over_several_ranges(spark, unified):
     df, rows = unified
     ids = sorted(r["user_id"] for r in rows)
-    shallow = [(r.user_id, r.position) for r in explore.page_profiles(df, 7, 10).orderBy("position").collect()]
-    monkeypatch.setattr(explore, "TOP_K_ROWS", 0)
-    deep = [(r.user_id, r.position) for r in explore.page_profiles(df, 7, 10).orderBy("position").collect()]
-    assert shallow == deep == [(u, 61 + i) for i, u in enumerate(ids[60:70])]
-    last = explore.page_profiles(df, len(ids) // 10 + 1, 10).collect()
-    assert len(last) == len(ids) % 10
+    last = -(-len(ids) // 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for page in (1, 7, last // 2, last, last + 1):
+            found = explore.page_profiles(df, page, 10).orderBy("position").collect()
+            skip = 10 * (page - 1)
+            assert [tuple(r) for r in found] == [(u, skip + 1 + i) for i, u in enumerate(ids[skip : skip + 10])]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_rules_in_several_groups_give_the_same_members(spark, tables_dir, unified, monkeypatch):
+    df, rules = unified[0], tables.segment_rules(spark, tables_dir)
+    for evaluate in (segments.filter_by_rule, segments.filter_by_rules):
+        monkeypatch.setattr(segments, "RULES_PER_SCAN", 1000)
+        whole = sorted(tuple(r) for r in evaluate(df, rules).collect())
+        monkeypatch.setattr(segments, "RULES_PER_SCAN", 10)
+        assert len(list(segments.compiled_groups(df, rules))) > 1
+        assert sorted(tuple(r) for r in evaluate(df, rules).collect()) == whole
+
+
+def test_segment_and_list_views_read_only_what_they_need(spark, tables_dir, capsys):
+    def plan(df):
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    rules = plan(views.filter_by_rules(spark, tables_dir))
+    assert "category_preferences" in rules
+    for line in rules.splitlines():
+        if line.startswith("ReadSchema"):
+            assert "purchase_history" not in line and "product_id" not in line
+    for line in plan(views.attach_segments(spark, tables_dir)).splitlines():
+        if line.startswith("ReadSchema"):
+            assert not any(c in line for c in ("purchase_history", "preferences", "category_code", "brand", "product_id"))
 
 
 def test_membership_changes(spark, tables_dir):
@@ -300,7 +328,7 @@ def test_refresh_of_chosen_segments_leaves_the_others_as_stored(spark, tables_di
     assert len({r[:2] for r in found}) == len(found)
     assert {r for r in found if r[1] not in chosen} == {r for r in stored if r[1] not in chosen}
     whole = {tuple(r) for r in views.refresh_memberships(spark, tables_dir).collect()}
-    active = set(segments.segment_ids(tables.segment_defs(spark, tables_dir), active_only=True))
+    active = {r.segment_id for r in segments.active_segments(tables.segment_defs(spark, tables_dir)).collect()}
     assert {r for r in found if r[1] in chosen & active} == {r for r in whole if r[1] in chosen & active}
     assert not {r for r in found if r[1] in chosen - active}
     with pytest.raises(ValueError, match="99"):
