@@ -3,6 +3,7 @@ and no window without a partition."""
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def test_no_window_without_partition(spark, tables_dir):
         text = plan(df)
         for line in text.splitlines():
             if line.strip().startswith("Arguments:") and "windowspecdefinition" in line:
-                assert "partitionBy" in line or "specifiedwindowframe" not in line
+                # A definition starts with its partition columns; an order or a frame there means it has none.
+                assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", line)
 
 
 def test_support_month_to_date_reaches_the_scan(spark, tables_dir):
