@@ -127,3 +127,26 @@ def behaviour_totals(metrics: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def segment_metrics(metrics: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment and date with a metrics row of any member: all its members, those
+    active and those buying that day, and the members' purchases, spend and contacts.
+
+    A user counts in full in each of their segments. The name is NULL for a segment
+    that is not defined.
+    """
+    pairs = members.select("user_id", "segment_id").dropna().distinct()
+    sizes = pairs.groupBy("segment_id").agg(F.count(F.lit(1)).alias("members"))
+    names = segments.groupBy("segment_id").agg(F.min("segment_name").alias("segment_name"))
+    zero = F.lit(0).cast("bigint")
+    per_day = metrics.join(pairs, "user_id").groupBy("segment_id", "date").agg(
+        F.count_if(F.col("daily_total_event") > 0).alias("active_members"),
+        F.count_if(F.col("daily_total_purchase") > 0).alias("buyers"),
+        F.sum(F.coalesce("daily_total_purchase", zero)).alias("purchases"),
+        F.sum(F.coalesce("daily_total_spend", F.lit(0.0))).alias("spend"),
+        F.sum(F.coalesce("daily_total_interaction", zero)).alias("contacts"),
+    )
+    return per_day.join(sizes, "segment_id").join(names, "segment_id", "left").select(
+        "segment_id", "date", "segment_name", "members", "active_members", "buyers", "purchases", "spend", "contacts"
+    )

@@ -129,12 +129,15 @@ def distinct_keep_first(df: DataFrame, column: str, out: str) -> DataFrame:
     return df.drop(tmp_sorted, tmp_dups)
 
 
-def _preference_states(prev: Column, days: Column, prev_field: str, field: str) -> Column:
+def _preference_states(prev: Column, days: Column, prev_field: str, field: str, every_day: bool) -> Column:
     """The fold of a preference map after 0, 1, .. k days: k + 1 maps of hundredths.
 
-    One pass over a user's days; each snapshot day then picks its state.
+    One pass over a user's days; each snapshot day then picks its state. Without
+    ``every_day`` only the last state is kept.
     """
     start = F.coalesce(_to_hundredths(prev[prev_field]), _empty_hmap())
+    if not every_day:
+        return F.array(F.aggregate(days, start, lambda acc, d: merge_scores(acc, F.coalesce(d[field], _empty_hmap()))))
     return F.aggregate(
         days,
         F.array(start),
@@ -157,13 +160,14 @@ def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None,
     start day (or the single snapshot) is the unmerged daily profile, which
     ``_raw`` marks.
     """
+    every_day = snapshot_days is not None
     df = joined.select(
         "user_id",
         "prev",
         "days",
         F.coalesce(F.col("prev")["purchase_history"], _empty_history()).alias("_prior_history"),
-        _preference_states(F.col("prev"), F.col("days"), "category_preferences", "cat").alias("_cat_states"),
-        _preference_states(F.col("prev"), F.col("days"), "brand_preferences", "brand").alias("_brand_states"),
+        _preference_states(F.col("prev"), F.col("days"), "category_preferences", "cat", every_day).alias("_cat_states"),
+        _preference_states(F.col("prev"), F.col("days"), "brand_preferences", "brand", every_day).alias("_brand_states"),
         F.transform("days", lambda d: F.coalesce(d["orders"], _empty_history())).alias("_orders"),
         *([snapshot_days.alias("_snapshot_days")] if snapshot_days is not None else []),
     )
@@ -174,6 +178,7 @@ def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None,
 
     def snapshot(day: Column | None) -> Column:
         j = F.size("days") if day is None else F.size(F.filter("days", lambda d: d["event_date"] <= day))
+        state = j + 1 if every_day else F.lit(1)
         days_j = F.slice("days", 1, j)
         new = F.flatten(F.reverse(F.slice("_orders", 1, j)))
         kept_prior = F.filter(
@@ -182,8 +187,8 @@ def _fold_frame(joined: DataFrame, start: dt.date, snapshot_days: Column | None,
         )
         cols = _merged_scalars(F.col("prev"), days_j)
         cols["purchase_history"] = F.concat(new, kept_prior)
-        cols["category_preferences"] = to_scores(F.element_at("_cat_states", j + 1))
-        cols["brand_preferences"] = to_scores(F.element_at("_brand_states", j + 1))
+        cols["category_preferences"] = to_scores(F.element_at("_cat_states", state))
+        cols["brand_preferences"] = to_scores(F.element_at("_brand_states", state))
         is_raw = F.lit(False)
         if bootstrap:
             is_raw = F.lit(True) if day is None else day == F.lit(start)
@@ -371,6 +376,16 @@ def fold_profiles(
                          "update_day")
 
 
+def _joined_totals(previous: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """As ``_joined``, without order histories and preference maps."""
+    return _joined(previous.select(*PROFILE_COLUMNS[:8]).select(
+        "*",
+        F.lit(None).cast(ORDERS_TYPE).alias("purchase_history"),
+        F.lit(None).cast("map<string,double>").alias("category_preferences"),
+        F.lit(None).cast("map<string,double>").alias("brand_preferences"),
+    ), clicks, start, end, nested=False)
+
+
 def lifetime_totals(
     previous: DataFrame,
     clicks: DataFrame,
@@ -385,12 +400,7 @@ def lifetime_totals(
     but it aggregates only activity and totals: one scan and no nested values.
     """
     s, e = as_date(start), as_date(end)
-    joined = _joined(previous.select(*PROFILE_COLUMNS[:8]).select(
-        "*",
-        F.lit(None).cast(ORDERS_TYPE).alias("purchase_history"),
-        F.lit(None).cast("map<string,double>").alias("category_preferences"),
-        F.lit(None).cast("map<string,double>").alias("brand_preferences"),
-    ), clicks, s, e, nested=False)
+    joined = _joined_totals(previous, clicks, s, e)
     cols = _merged_scalars(F.col("prev"), F.col("days"))
     cols.update(label_columns(cols, F.lit(e), tiers, churn))
     return joined.select("user_id", *[cols[c].alias(c) for c in cols], F.lit(e).alias("update_day"))
@@ -448,3 +458,36 @@ def tier_churn_summary(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("segments", "churn_risk").agg(
         F.count(F.lit(1)).alias("users"), F.sum("total_spend").alias("total_spend")
     )
+
+
+def tier_churn_moves(
+    previous: DataFrame,
+    clicks: DataFrame,
+    start,
+    before,
+    after,
+    tiers: TierLimits = config.DAILY_TIERS,
+    churn: ChurnLimits = config.DEFAULT_CHURN,
+) -> DataFrame:
+    """Customers per combination of labels on the days ``before`` and ``after``, with the
+    spend they added in between.
+
+    Customers who first appear after ``before`` have NULL labels there. Both snapshots
+    come from one fold of the days from ``start`` on.
+    """
+    b, a = as_date(before), as_date(after)
+    joined = _joined_totals(previous, clicks, as_date(start), a)
+    earlier_days = F.filter("days", lambda d: d["event_date"] <= F.lit(b))
+    seen = F.col("prev").isNotNull() | (F.size(earlier_days) > 0)
+    then, now = _merged_scalars(F.col("prev"), earlier_days), _merged_scalars(F.col("prev"), F.col("days"))
+    old, new = label_columns(then, F.lit(b), tiers, churn), label_columns(now, F.lit(a), tiers, churn)
+    moves = joined.select(
+        F.when(seen, old["segments"]).alias("tier_before"),
+        F.when(seen, old["churn_risk"]).alias("churn_before"),
+        new["segments"].alias("tier_after"),
+        new["churn_risk"].alias("churn_after"),
+        (now["total_spend"] - then["total_spend"]).alias("added"),
+    )
+    return moves.groupBy("tier_before", "churn_before", "tier_after", "churn_after").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("added").alias("spend_added")
+    )

@@ -171,9 +171,15 @@ def _best_of_blocks(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFra
     return run
 
 
-def recommend_known_users(model: ALSModel, k: int = config.RECOMMENDATIONS) -> DataFrame:
-    """Per known user, the k product ids of highest predicted rating (ties by lower id)."""
-    users, products = user_factors(model), product_factors(model)
+def recommend_known_users(model: ALSModel, k: int = config.RECOMMENDATIONS, users: DataFrame | None = None) -> DataFrame:
+    """Per known user, the k product ids of highest predicted rating (ties by lower id).
+
+    With ``users`` (a table with user_id), only those of them whom the model knows.
+    """
+    wanted, products = users, product_factors(model)
+    users = user_factors(model)
+    if wanted is not None:
+        users = users.join(wanted.select("user_id"), "user_id", "left_semi")
     user_blocks, product_blocks = (-(-factors.count() // BLOCK_ROWS) or 1 for factors in (users, products))
 
     def every(blocks: int) -> Column:
@@ -199,3 +205,43 @@ def all_recommendations(model: ALSModel, clicks: DataFrame, day, k: int = config
     cold = cold_start_users(active_users(clicks, day), user_factors(model))
     fallback = fallback_recommendations(cold, popular_products(clicks, day, k))
     return known.unionByName(fallback)
+
+
+def purchased_pairs(clicks: DataFrame, start, end) -> DataFrame:
+    """Distinct (user_id, product_id) of the purchases from ``start`` to ``end``."""
+    bought = rows_in_days(clicks, start, end).where(F.col("event_type") == config.PURCHASE)
+    return bought.select("user_id", "product_id").dropna().distinct()
+
+
+def evaluate(lists: DataFrame, truth: DataFrame, popular: DataFrame) -> DataFrame:
+    """How many of the pairs in ``truth`` the recommendation ``lists`` and the ``popular``
+    list foresaw.
+
+    Two rows, also when they are empty: ``known``, users who have a list, and ``new``,
+    all others, who have no model figures.
+    """
+    best = [r["product_id"] for r in popular.collect()]
+    found = truth.join(lists.withColumn("known", F.lit(True)), "user_id", "left")
+    per_user = found.groupBy("user_id", F.coalesce("known", F.lit(False)).alias("known")).agg(
+        F.count(F.lit(1)).alias("purchased"),
+        F.count_if(F.col("product_id").isin(best)).alias("popular_hits"),
+        F.count_if(F.array_contains("recommendations", F.col("product_id"))).alias("model_hits"),
+    )
+
+    def audience(name: str, chosen: Column, scored: bool) -> Column:
+        def total(column: str) -> Column:
+            return F.coalesce(F.sum(F.when(chosen, F.col(column))), F.lit(0).cast("bigint"))
+
+        hits = total("model_hits") if scored else F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(name).alias("audience"),
+            F.count_if(chosen).alias("users"),
+            total("purchased").alias("purchased"),
+            total("popular_hits").alias("popular_hits"),
+            F.try_divide(total("popular_hits"), total("purchased")).alias("popular_recall"),
+            hits.alias("model_hits"),
+            F.try_divide(hits, total("purchased")).alias("model_recall"),
+        )
+
+    both = F.array(audience("known", F.col("known"), True), audience("new", ~F.col("known"), False))
+    return per_user.agg(both.alias("rows")).select(F.inline("rows"))

@@ -132,6 +132,14 @@ def tier_churn_summary(spark: SparkSession, root: str, as_of=LAST_DAY, prior_day
     return profiles.tier_churn_summary(totals)
 
 
+def tier_churn_moves(spark: SparkSession, root: str, before="2023-10-31", after=LAST_DAY,
+                     prior_day=PRIOR_DAY) -> DataFrame:
+    """Customers who moved between value tiers and churn bands in a month, and those who stayed."""
+    return profiles.tier_churn_moves(
+        tables.prior_profiles(spark, root), tables.clicks(spark, root), _next(prior_day), before, after
+    )
+
+
 def flatten_orders(spark: SparkSession, root: str) -> DataFrame:
     return explore.flatten_orders(tables.prior_profiles(spark, root))
 
@@ -202,6 +210,24 @@ def behaviour_totals(spark: SparkSession, root: str, start=RANGE_START, end=RANG
     return metrics.behaviour_totals(metrics.metrics_in_range(_metrics(spark, root, start, end), start, end, today))
 
 
+def segment_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """How each segment behaves day by day: active members, buyers, spend and contacts."""
+    return metrics.segment_metrics(
+        _metrics(spark, root), tables.memberships(spark, root), tables.segment_defs(spark, root)
+    )
+
+
+def user_dashboard(spark: SparkSession, root: str, segment_id: int = 4, start="2023-10-25", end="2023-11-05",
+                   today=TODAY) -> DataFrame:
+    """Daily figures of one segment's members, served from the stored metrics table."""
+    stored = daily_user_metrics(spark, root)
+    wanted = segments.chosen_members(tables.memberships(spark, root), [segment_id])
+    return metrics.metrics_in_range(stored, start, end, today, wanted).select(
+        "user_id", "date", "daily_total_visits", "daily_total_view", "daily_total_add_to_cart",
+        "daily_total_purchase", "daily_total_spend",
+    )
+
+
 def export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exports the daily metrics as CSV and reads them back."""
     out = work_dir(spark, "metrics-csv")
@@ -404,6 +430,19 @@ def recommend_known_users(spark: SparkSession, root: str, k: int = 5) -> DataFra
     return recommend.recommend_known_users(recommend.load_model(path), k)
 
 
+def evaluate_recommender(spark: SparkSession, root: str, start=PREDICT_DAY, end=LAST_DAY, k: int = 5) -> DataFrame:
+    """How many purchases of the month after training the recommendations and the popular list foresaw."""
+    clicks = tables.clicks(spark, root)
+    truth = recommend.purchased_pairs(clicks, start, end)
+    popular = recommend.popular_products(clicks, TRAIN_END, k)
+    model, path = _trained(spark, root)
+    if model is None:
+        lists = spark.createDataFrame([], "user_id bigint, recommendations array<bigint>")
+    else:
+        lists = recommend.recommend_known_users(recommend.load_model(path), k, truth)
+    return recommend.evaluate(lists, truth, popular)
+
+
 def all_recommendations(spark: SparkSession, root: str, day=PREDICT_DAY, k: int = 5) -> DataFrame:
     """Trains and saves, then reloads the model and publishes every user's list."""
     model, path = _trained(spark, root)

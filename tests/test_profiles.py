@@ -9,7 +9,7 @@ from shopfold import tables
 from shopfold.config import ChurnLimits
 from shopfold.functions.labels import churn_risk_label
 from shopfold.operators import daily, profiles
-from shopfold.plans import profile_jobs
+from shopfold.plans import profile_jobs, views
 from shopfold.schemas import CLICKS
 from shopfold.sources import snapshots
 from tests.sqlcheck import norm
@@ -206,3 +206,20 @@ def test_history_merge_equals_a_plain_python_merge(spark, clicks):
 
     expected = {u: merged(today.get(u), stored.get(u)) for u in {1, 2, 3, 4, 5}}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_label_moves_equal_a_join_of_both_snapshots(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    old, new = (
+        {r["user_id"]: r for r in views.lifetime_profiles(spark, root, day).select("user_id", "segments", "churn_risk", "total_spend").collect()}
+        for day in ("2023-10-31", "2023-11-30")
+    )
+    expected = {}
+    for user, now in new.items():
+        then = old.get(user)
+        key = (then and then["segments"], then and then["churn_risk"], now["segments"], now["churn_risk"])
+        users, added = expected.get(key, (0, 0.0))
+        expected[key] = users + 1, added + (now["total_spend"] or 0) - ((then and then["total_spend"]) or 0)
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in views.tier_churn_moves(spark, root).collect()} == expected
+    assert any(key[0] is None for key in expected)

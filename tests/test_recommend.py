@@ -87,3 +87,21 @@ def test_ids_beyond_32_bits_are_rejected(spark):
 def test_empty_ratings_train_nothing(spark):
     empty = spark.createDataFrame([], "user_id bigint, product_id bigint, rating double")
     assert recommend.train_recommender(empty) is None
+
+
+def test_evaluation_counts_foreseen_purchases(spark):
+    lists = spark.createDataFrame([(1, [10, 11]), (2, [12, 13]), (9, [10, 11])], "user_id long, recommendations array<long>")
+    truth = spark.createDataFrame([(1, 10), (1, 11), (1, 50), (2, 50), (3, 50), (3, 10), (4, 7)], "user_id long, product_id long")
+    popular = spark.createDataFrame([(1, 50, 9)], "product_rank int, product_id long, events long")
+    found = {r["audience"]: tuple(r)[1:] for r in recommend.evaluate(lists, truth, popular).collect()}
+    assert found == {"known": (2, 4, 2, 0.5, 2, 0.5), "new": (2, 3, 1, 1 / 3, None, None)}
+    nobody = {r["audience"]: tuple(r)[1:] for r in recommend.evaluate(lists, truth.limit(0), popular.limit(0)).collect()}
+    assert nobody == {"known": (0, 0, 0, None, 0, None), "new": (0, 0, 0, None, None, None)}
+
+
+def test_lists_for_chosen_users_equal_those_of_everyone(spark, trained):
+    model = trained[3]
+    every = {r["user_id"]: r["recommendations"] for r in recommend.recommend_known_users(model).collect()}
+    chosen = sorted(every)[::7]
+    asked = spark.createDataFrame([(u,) for u in [*chosen, -1]], "user_id long")
+    assert {r["user_id"]: r["recommendations"] for r in recommend.recommend_known_users(model, users=asked).collect()} == {u: every[u] for u in chosen}
