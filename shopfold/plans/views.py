@@ -363,7 +363,7 @@ def lookup_profiles(spark: SparkSession, root: str, segment_id: int = 4, as_of=S
     clicks, prior = (
         table(spark, root).join(wanted, "user_id", "left_semi") for table in (tables.clicks, tables.prior_profiles)
     )
-    clicks_side = profile_jobs.profiles_as_of(clicks, prior, _next(PRIOR_DAY), as_of, history=False)
+    clicks_side = profile_jobs.profiles_as_of(clicks, prior, _next(PRIOR_DAY), as_of)
     support_side = support.support_profile(tables.support(spark, root), as_of)
     return explore.lookup_profiles(join_unified(clicks_side, support_side, as_of), members, wanted)
 

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfold import tables
+from shopfold.functions.cleaning import scrub_non_finite
 from shopfold.operators import explore, segments
 from shopfold.plans import views
+from shopfold.schemas import SERVED_FIELDS
 
 TIME_FIELDS = {
     "first_visit_timestamp", "last_visit_timestamp", "last_purchase_date", "last_active_date",
@@ -187,6 +189,18 @@ def test_attach_lookup_and_audience(spark, tables_dir, unified):
         assert r.segments_list == sorted(lists[r.user_id])
 
 
+def test_looked_up_profiles_are_whole(spark, tables_dir):
+    looked = {r.user_id: r for r in views.lookup_profiles(spark, tables_dir).collect()}
+    served = scrub_non_finite(views.unified_profile(spark, tables_dir).select(*SERVED_FIELDS))
+    wanted = {r.user_id: r for r in served.collect() if r.user_id in looked}
+    assert set(looked) == set(wanted)
+    assert any(r.purchase_history for r in looked.values())
+    for user, row in wanted.items():
+        for field in SERVED_FIELDS:
+            same = pytest.approx(row[field]) if isinstance(row[field], float) else row[field]
+            assert looked[user][field] == same, (user, field)
+
+
 def test_pages(spark, tables_dir, unified):
     df, rows = unified
     ids = sorted(r["user_id"] for r in rows)
