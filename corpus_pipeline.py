@@ -16,13 +16,17 @@ from shopfold.llm.queries import table, vocabulary
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language: null texts and those without a letter."""
+    """Drop null texts and those without a letter, and name the language of documents that don't state theirs.
+
+    The documents that state one are what the names are learned from; if none does, ``lang`` stays null.
+    """
     prepare(spark)
     if docs.where("text is not null and lang is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = language.train(docs, F.col("doc_id").cast("string"))
     found = docs.select("*", language.predict_language(F.col("text"), model).alias("_found"))
-    return found.where(F.col("_found.lang") != "und").drop("_found")
+    found = found.where(F.col("_found.lang") != "und")
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
