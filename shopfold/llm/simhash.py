@@ -25,6 +25,10 @@ from shopfold.llm.components import connected_components
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Differing bits that the keys are sure to bridge: of four, two segments have two together at most.
 MAX_BITS = 4
+#: About so many fingerprints of one key make a block; a task compares two blocks at most.
+BLOCK = 20_000
+#: One fingerprint in so many is counted to tell how many blocks a key needs.
+_COUNTED = 16
 _GENERATOR = 0b101011100011
 _SEED = 42
 
@@ -107,6 +111,27 @@ def _emit_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": keys.astype(np.int32), "fp": fps[rows]})
 
 
+def _dealt_keys(fps: DataFrame) -> DataFrame:
+    """(key, fp) such that two fingerprints within MAX_BITS bits share a key, and no key has many more than two blocks.
+
+    A key with more fingerprints than BLOCK is replaced by one for each pair of its
+    blocks. Counts are estimates and decide on the number of blocks only. Two
+    new keys that are equal by chance cost a few comparisons and change no link.
+    """
+    keys = fps.mapInPandas(_emit_keys, "key int, fp long")
+    counted = fps.where(F.pmod(F.xxhash64("fp"), F.lit(_COUNTED)) == 0).mapInPandas(_emit_keys, "key int, fp long")
+    blocks = F.ceil(F.count("*") * _COUNTED / BLOCK).cast("int")
+    large = staged(counted.groupBy("key").agg(blocks.alias("blocks")).where("blocks > 1"), "large-keys")
+    if large.isEmpty():
+        return keys
+    dealt = keys.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("key", "fp"), "blocks").cast("int"))
+    dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pair = F.hash("key", F.least("own", "other"), F.greatest("own", "other"))
+    key = F.when(F.col("blocks") == 1, F.col("key")).otherwise(pair)
+    return dealt.where("blocks = 1 or own <> other").select(key.alias("key"), "fp")
+
+
 def _reach(fps: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, int]]:
     """Split distinct fingerprints into groups joined by links, each with its first member.
 
@@ -181,8 +206,7 @@ def near_duplicates(
         raise ValueError(f"the keys bridge 0 to {MAX_BITS} differing bits, not {max_bits}")
     rows = staged(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
     firsts = rows.groupBy("fp").agg(F.min("id").alias("first_id"))
-    keys = firsts.select("fp").mapInPandas(_emit_keys, "key int, fp long")
-    links = keys.repartition("key").sortWithinPartitions("key", "fp").mapInPandas(_link(max_bits), "a long, b long")
+    links = _dealt_keys(firsts.select("fp")).repartition("key").sortWithinPartitions("key", "fp").mapInPandas(_link(max_bits), "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "fp")
     named = firsts.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

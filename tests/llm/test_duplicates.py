@@ -5,6 +5,8 @@ import re
 import numpy as np
 import pytest
 
+from shopfold.llm import simhash
+from shopfold.llm.common import prepare
 from shopfold.llm.components import connected_components
 from shopfold.llm.cover_tree import embedding_links
 from shopfold.llm.exact_dedup import exact_duplicates
@@ -64,6 +66,22 @@ def test_golay_keys_bridge_every_four_bits():
     assert all(a & b for a, b in zip(*sets))
 
 
+def test_large_keys_are_dealt_into_pairs_of_blocks(spark, monkeypatch):
+    prepare(spark)
+    monkeypatch.setattr(simhash, "BLOCK", 100)
+    rng = np.random.default_rng(2)
+    fps = rng.integers(0, 2**21, 800, dtype=np.int64) << 43  # all share the keys of the lower two segments
+    fps = np.unique(np.r_[fps, fps ^ (1 << rng.integers(43, 63, 800))])
+    groups, own = {}, {}
+    for r in simhash._dealt_keys(spark.createDataFrame([(int(x),) for x in fps], "fp long")).collect():
+        groups.setdefault(r.key, set()).add(r.fp)
+        own.setdefault(r.fp, set()).add(r.key)
+    assert max(map(len, groups.values())) < 400 < len(fps)
+    close = np.argwhere(np.triu(np.bitwise_count(fps[:, None] ^ fps) <= 4, 1))
+    assert len(close) > 800
+    assert all(own[int(fps[a])] & own[int(fps[b])] for a, b in close)
+
+
 def test_near_duplicates_match_all_pairs(spark, documents):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(300)]
