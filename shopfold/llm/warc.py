@@ -214,6 +214,22 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return records.where("whole").select(*columns).union(_joined(spark, path, cut).select(*columns))
 
 
+def _holders(places: DataFrame, records: DataFrame) -> DataFrame:
+    """(file, start, at): the record of ``records`` (file, at, next) that holds each place (file, split, start).
+
+    The latest record that starts at or before a place is carried along its split,
+    and from one split into the next. Places outside the records are left out.
+    """
+    starts = records.select("file", F.col("at").alias("start"), F.struct("at", "next").alias("record"))
+    marked = places.join(starts, ["file", "start"], "left")
+    latest = F.max("record").over(Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    carried = marked.groupBy("file", "split").agg(F.max("record").alias("record")).select("file", "split", latest.alias("carried"))
+    within = F.max("record").over(Window.partitionBy("file", "split").orderBy("start").rowsBetween(Window.unboundedPreceding, 0))
+    held = marked.select("file", "split", "start", within.alias("record")).join(carried, ["file", "split"])
+    held = held.select("file", "start", F.coalesce("record", "carried").alias("record"))
+    return held.where("start < record.next").select("file", "start", "record.at")
+
+
 def _joined(spark: SparkSession, path: str, cut: DataFrame) -> DataFrame:
     """Payload size and digest of records whose payload holds what looks like records.
 
@@ -230,8 +246,9 @@ def _joined(spark: SparkSession, path: str, cut: DataFrame) -> DataFrame:
     base = F.coalesce(F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     bases = pieces.groupBy("file", "split").agg(F.sum("size").alias("bytes")).select("file", "split", base.alias("base"))
     start = F.col("place") + len(GAP) + F.when(F.col("base") > 0, F.col("base") - len(GAP)).otherwise(0)
-    pieces = pieces.join(bases, ["file", "split"]).select("file", start.alias("start"), "part")
-    held = cut.join(pieces, "file").where("start >= at and start < next")
+    pieces = pieces.join(bases, ["file", "split"]).select("file", "split", start.alias("start"), "part")
+    holders = staged(_holders(pieces.select("file", "split", "start"), cut), "holders")
+    held = pieces.drop("split").join(holders, ["file", "start"]).join(cut, ["file", "at"])
     whole = held.groupBy(*cut.columns).agg(F.sort_array(F.collect_list(F.struct("start", "part"))).alias("parts"))
 
     @F.pandas_udf("payload_digest string, payload_bytes long")

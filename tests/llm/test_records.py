@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfold.llm import chat
 from shopfold.llm.url_rules import Rule, judge_urls
-from shopfold.llm.warc import read_archives, write_archives
+from shopfold.llm.warc import _holders, read_archives, write_archives
 from shopfold.session import work_dir
 
 
@@ -35,6 +35,14 @@ def test_archives_survive_payloads_that_hold_records(spark):
             assert (r.record_type, r.refers_to) == (("response", None) if first == page else ("revisit", f"<urn:page:{first}>"))
 
 
+def test_parts_are_joined_to_the_one_record_that_holds_them(spark):
+    starts = {"a": [(0, 0), (0, 10), (0, 20), (50, 60), (90, 95), (90, 99), (90, 120)], "b": [(0, 0), (0, 10), (50, 60)]}
+    places = spark.createDataFrame([(f, *x) for f, own in starts.items() for x in own], "file string, split long, start long")
+    records = spark.createDataFrame([("a", 10, 99), ("a", 99, 120), ("b", 0, 10)], "file string, at long, next long")
+    found = sorted(tuple(r) for r in _holders(places, records).collect())
+    assert found == [("a", 10, 10), ("a", 20, 10), ("a", 60, 10), ("a", 95, 10), ("a", 99, 99), ("b", 0, 0)]
+
+
 def test_url_rules_match_plain_comparison(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("allow", "com", "/fr/"), Rule("block", "a.example.org", "/e?/*x")]
     urls = [None, "", "no scheme.org/", "http://EXAMPLE.org", "http://example.org/es/1", "https://m.Example.org/es/?q", "http://badexample.org/es/", "http://org/", "http://x.net/?u=http://a.org/", "http://y.com/fr/#a", "http://y.com/de/.org/", "http://a.example.org/en/1/x", "http://a.example.org/en/1", "http://example.org" + "/es" * 2000]
