@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -139,20 +140,24 @@ class Bins:
         return False
 
     def _swap(self, own: np.ndarray, source: int) -> bool:
-        """One or two documents for one, with the largest gain for the fuller bin."""
+        """One or two documents for one, with the largest gain for the fuller bin.
+
+        Documents of one length are alike, so two of each length stand for all pairs.
+        """
         room = self.free[self.bin_of]
         fuller = (room <= self.free[source]) & (self.bin_of != source) & (room > 0)
         others = np.flatnonzero(fuller)
-        pairs = [(a, b) for k, a in enumerate(own[:8]) for b in own[k + 1 : 8]]
-        best, chosen = 0, None
-        for group in [(a,) for a in own] + pairs:
-            gain = self.lengths[list(group)].sum() - self.lengths[others]
-            gain[gain > room[others]] = 0
-            if len(gain) and gain.max() > best:
-                best, chosen = gain.max(), (group, others[gain.argmax()])
-        if chosen is None:
+        lengths = self.lengths[own]  # in descending order
+        own = own[np.r_[True, True, lengths[2:] != lengths[:-2]][: len(own)]]
+        groups = {int(self.lengths[list(g)].sum()): g for g in [*combinations(own, 2), *combinations(own, 1)]}
+        most = np.zeros(self.size + 1, dtype=np.int64)  # the largest sum up to each number of tokens
+        most[list(groups)] = list(groups)
+        most = np.maximum.accumulate(most)
+        gain = most[self.lengths[others] + room[others]] - self.lengths[others]
+        if not len(gain) or gain.max() <= 0:
             return False
-        group, other = chosen
+        other = others[gain.argmax()]
+        group = groups[int(gain.max() + self.lengths[other])]
         target = self.bin_of[other]
         self._put(other, source)
         for item in group:

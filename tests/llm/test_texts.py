@@ -109,6 +109,13 @@ def test_swaps_empty_a_bin_that_best_fit_leaves():
     assert all(bins.lengths[bins.bin_of == k].sum() == 100 - free for k, free in enumerate(bins.free))
 
 
+def test_any_two_documents_of_a_bin_can_be_exchanged_for_one():
+    bins = Bins(np.array([93] + [9] * 8 + [6, 4, 3]), 100)  # best fit: 93+6, the others
+    assert bins.free.tolist() == [1, 21]
+    assert bins._swap(np.flatnonzero(bins.bin_of == 1), 1)  # 4+3 for the 6
+    assert bins.free.tolist() == [0, 22]
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark, documents):
     rng = random.Random(6)
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["ße", "ür", "sch"], "cc": ["ción", "ñe", "lo"]}  # made-up languages
