@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfold.llm import byte_bpe, cover_tree, exact_dedup, language, packing, simhash, url_rules, warc, word_pieces
+from shopfold.llm import byte_bpe, cover_tree, exact_dedup, language, nearest, packing, simhash, source_audit, url_rules, warc, word_pieces
 from shopfold.llm.common import prepare
 from shopfold.session import work_dir
 
@@ -85,3 +85,13 @@ def word_piece_counts(spark: SparkSession, folder: str, tokenizers: str | None =
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the crawl rules allow or block."""
     return url_rules.judge_urls(table(spark, folder, "pages"), URL_RULES, default="allow")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, for spot checks of what the index holds."""
+    return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
