@@ -45,13 +45,13 @@ def fit(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64,
     """Train on labelled passages with Adam; rare languages weigh as much as common ones."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    rows, wanted = [], []
+    rows, wanted = [np.zeros((0, WINDOW), dtype=np.uint8)], []
     for text, label in zip(texts, labels):
         own = windows(text.encode())
         rows.append(own)
         wanted += [languages.index(label)] * len(own)
-    x, y = np.concatenate(rows), np.array(wanted)
-    weight = len(y) / len(languages) / np.bincount(y, minlength=len(languages))
+    x, y = np.concatenate(rows), np.array(wanted, dtype=np.int64)
+    weight = len(y) / max(len(languages), 1) / np.bincount(y, minlength=len(languages))
     n = FILTERS * len(WIDTHS)
     params = [rng.normal(0, 0.3, (w, 256, FILTERS)) for w in WIDTHS]
     params += [np.zeros(n), rng.normal(0, 0.3, (n, len(languages))), np.zeros(len(languages))]
@@ -99,13 +99,13 @@ def train(
 
     About ``per_language`` rows of each language are drawn by the hash of ``key``,
     and at most twice as many in all; each gives one passage of ``passage`` characters from a place in its text that
-    the hash picks too. Rows without text or language are not used. Raises
-    ValueError if no labelled text is left.
+    the hash picks too. Rows without language, or whose text is null or empty, are not
+    used. If none is left, the model knows no language.
     """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    rows = labelled.where((F.length(text_col) > 0) & F.col(lang_col).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
+        return fit([], [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
     draw = F.pmod(F.xxhash64(key), F.lit(1_000_003))
     text = F.col(text_col)
@@ -113,8 +113,6 @@ def train(
     drawn = rows.where(draw < share[F.col(lang_col)] * 1_000_003)
     sample = drawn.select(F.substring(text, place.cast("int") + 1, F.lit(passage)).alias("text"), F.col(lang_col).alias("lang"))
     found = sorted(sample.limit(2 * per_language * len(counts)).collect())
-    if not found:
-        raise ValueError("there is no labelled text to learn from")
     return fit([r.text for r in found], [r.lang for r in found])
 
 
@@ -161,9 +159,12 @@ class Classifier:
 def predict_language(text: Column, model: LanguageModel, none: str = "und") -> Column:
     """Struct of lang (one of the learned languages) and score (0 to 1) for a text column.
 
-    A text that is null or has no letter gets ``none`` with score 0. The whole text
+    A text that is null or has no letter gets ``none`` with score 0, as do all texts if
+    the model knows no language. The whole text
     counts: its windows' probabilities are averaged by their length.
     """
+    if not model.languages:
+        return F.struct(F.lit(none).alias("lang"), F.lit(0.0).alias("score"))
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -7,7 +7,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -101,69 +100,102 @@ class Bins:
         self.free = np.array(self.free, dtype=np.int64)
 
     def search(self) -> None:
-        """Empty the emptiest bins into others by moves and by swaps, as long as one can be emptied.
+        """Exchange documents between bins with free space while squared fill rises, until no bin can be emptied.
 
-        Each step moves a document out, or exchanges one or two documents for a
-        smaller one, so that the receiving bin, never the emptier of the two,
-        gets fuller: the sum of squared fills rises until the bin is empty.
+        Bins are taken from the emptiest on. Each gives documents to the others: it
+        moves one, or exchanges one for one, two for one or one for two. Where no such
+        step is left, it takes two documents for one of the same total, which leaves all
+        fills alike but opens new steps. What a bin has given stays given, even if it
+        cannot be emptied.
         """
         least = -(-int(self.lengths.sum()) // self.size)
-        used = int((self.free < self.size).sum())
-        while used > least:
-            fills = np.where(self.free < self.size, self.free, -1)
-            if not self._empty(int(fills.argmax())):
-                return
-            used -= 1
-
-    def _empty(self, source: int) -> bool:
-        before = self.bin_of.copy(), self.free.copy()
-        while len(own := np.flatnonzero(self.bin_of == source)):
-            own = own[np.argsort(-self.lengths[own], kind="stable")]
-            if not (self._move(own, source) or self._swap(own, source)):
-                self.bin_of, self.free = before
-                return False
-        return True
-
-    def _put(self, item: int, target: int) -> None:
-        self.free[self.bin_of[item]] += self.lengths[item]
-        self.free[target] -= self.lengths[item]
-        self.bin_of[item] = target
-
-    def _move(self, own: np.ndarray, source: int) -> bool:
-        for item in own:
-            room = np.where(self.free >= self.lengths[item], self.free, self.size + 1)
-            room[source] = self.size + 1
-            room[self.free == self.size] = self.size + 1
-            if room.min() <= self.size:
-                self._put(item, int(room.argmin()))
+        changed = True
+        while changed:
+            changed = False
+            for source in np.argsort(-self.free, kind="stable").tolist():
+                if (self.free < self.size).sum() <= least:
+                    return
+                if 0 < self.free[source] < self.size:
+                    while self._exchange(source):
+                        changed = True
+
+    def _exchange(self, source: int) -> bool:
+        """Make the exchange out of ``source`` that raises squared fill most, if there is any."""
+        own = np.flatnonzero(self.bin_of == source)
+        if not len(own):
+            return False
+        given = self._groups(own[np.argsort(self.bin_of[own], kind="stable")])
+        targets = np.flatnonzero((self.free > 0) & (self.free < self.size))
+        targets = targets[targets != source]
+        items = np.flatnonzero((self.free[self.bin_of] > 0) & (self.bin_of != source))
+        single = [(targets, np.zeros(len(targets), dtype=np.int64), np.full((len(targets), 2), -1)), self._described(items[:, None])]
+        if self._best(source, given, single) or self._best(source, given[: len(own)], [self._described(self._pairs(items))]):
+            return True
+        return self._split(source, own)
+
+    def _split(self, source: int, own: np.ndarray) -> bool:
+        """Exchange one document for two of the same total in a fuller bin: smaller ones find a place more easily."""
+        pairs = self._pairs(np.flatnonzero(self.free[self.bin_of] < self.free[source]))
+        totals = self.lengths[pairs].sum(axis=1)
+        for item in own[np.argsort(-self.lengths[own], kind="stable")].tolist():
+            if len(same := np.flatnonzero(totals == self.lengths[item])):
+                one, other = pairs[same[0]].tolist()
+                target = int(self.bin_of[one])
+                for moved, to in ((one, source), (other, source), (item, target)):
+                    self._put(moved, to)
                 return True
         return False
 
-    def _swap(self, own: np.ndarray, source: int) -> bool:
-        """One or two documents for one, with the largest gain for the fuller bin.
-
-        Documents of one length are alike, so two of each length stand for all pairs.
-        """
-        room = self.free[self.bin_of]
-        fuller = (room <= self.free[source]) & (self.bin_of != source) & (room > 0)
-        others = np.flatnonzero(fuller)
-        lengths = self.lengths[own]  # in descending order
-        own = own[np.r_[True, True, lengths[2:] != lengths[:-2]][: len(own)]]
-        groups = {int(self.lengths[list(g)].sum()): g for g in [*combinations(own, 2), *combinations(own, 1)]}
+    def _described(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bins, total lengths and members (filled up with -1) of groups of documents."""
+        members = np.full((len(groups), 2), -1)
+        members[:, : groups.shape[1]] = groups
+        return self.bin_of[groups[:, 0]], self.lengths[groups].sum(axis=1), members
+
+    def _pairs(self, items: np.ndarray) -> np.ndarray:
+        """Pairs of documents in one bin; those of one length are alike, so two of each stand for all."""
+        items = items[np.lexsort([self.lengths[items], self.bin_of[items]])]
+        bins, lengths = self.bin_of[items], self.lengths[items]
+        third = np.r_[[False] * min(2, len(items)), (bins[2:] == bins[:-2]) & (lengths[2:] == lengths[:-2])]
+        items, bins = items[~third], bins[~third]
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for apart in range(1, len(items)):
+            same = np.flatnonzero(bins[apart:] == bins[:-apart])
+            if not len(same):
+                break
+            found.append(np.stack([items[same], items[same + apart]], axis=1))
+        return np.concatenate(found)
+
+    def _groups(self, own: np.ndarray) -> list[tuple[int, ...]]:
+        return [(item,) for item in own.tolist()] + [tuple(pair) for pair in self._pairs(own).tolist()]
+
+    def _best(self, source: int, given: list[tuple[int, ...]], taken: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> bool:
+        bins, lengths, members = (np.concatenate(part) for part in zip(*taken))
+        if not len(bins):
+            return False
+        by_sum = {sum(self.lengths[list(group)].tolist()): group for group in reversed(given)}
         most = np.zeros(self.size + 1, dtype=np.int64)  # the largest sum up to each number of tokens
-        most[list(groups)] = list(groups)
+        sums = [total for total in by_sum if total <= self.size]
+        most[sums] = sums
         most = np.maximum.accumulate(most)
-        gain = most[self.lengths[others] + room[others]] - self.lengths[others]
-        if not len(gain) or gain.max() <= 0:
+        moved = most[np.minimum(lengths + self.free[bins], self.size)] - lengths
+        # (t + m)^2 + (s - m)^2 > t^2 + s^2 for fills t and s, if m tokens move from s to t
+        rise = np.where(moved > 0, moved * (self.free[source] - self.free[bins] + moved), 0)
+        best = int(rise.argmax())
+        if rise[best] <= 0:
             return False
-        other = others[gain.argmax()]
-        group = groups[int(gain.max() + self.lengths[other])]
-        target = self.bin_of[other]
-        self._put(other, source)
-        for item in group:
+        target = int(bins[best])
+        for item in members[best][members[best] >= 0].tolist():
+            self._put(item, source)
+        for item in by_sum[int(moved[best] + lengths[best])]:
             self._put(item, target)
         return True
 
+    def _put(self, item: int, target: int) -> None:
+        self.free[self.bin_of[item]] += self.lengths[item]
+        self.free[target] -= self.lengths[item]
+        self.bin_of[item] = target
+
 
 def _pack_shard(size: int, level: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:

@@ -28,3 +28,9 @@ def test_missing_languages_are_named_and_stated_ones_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()}
     assert found == {**dict(enumerate(wanted)), 300: stated}
+
+
+def test_pipeline_of_texts_without_any_usable_label(spark, tmp_path):
+    rows = [(1, "", "en", "s", 0), (2, "some text", None, "s", 9), (3, "", "de", "s", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(str(tmp_path / "documents.parquet"))
+    assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [2]

@@ -1,15 +1,19 @@
 import hashlib
+import os
 import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
+from tokenizers import Tokenizer
 
 from shopfold.llm import language
 from shopfold.llm.byte_bpe import PATTERN, ByteBPE, round_trip
 from shopfold.llm.packing import Bins, Tokens, pack
+from shopfold.llm.queries import document_languages
 from shopfold.llm.word_pieces import PieceCounter, count_pieces
 
 _CODECS = {}
@@ -99,23 +103,47 @@ def test_packing_is_whole_and_tight(spark, documents, ranks):
     assert pack(docs.limit(0), ranks).collect() == []
 
 
-def test_swaps_empty_a_bin_that_best_fit_leaves():
-    lengths = np.array([6, 5, 5, 4, 3, 3, 2, 2])  # best fit: 6+4, 5+5, 3+3+2+2
-    assert (Bins(lengths, 10).free < 10).sum() == 3
-    bins = Bins(np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 10, 10]), 100)
-    before = (bins.free < 100).sum()
+def used(bins):
+    assert all(bins.lengths[bins.bin_of == k].sum() == bins.size - free for k, free in enumerate(bins.free)) and bins.free.min() >= 0
+    return int((bins.free < bins.size).sum())
+
+
+def test_search_empties_a_bin_that_best_fit_leaves():
+    bins = Bins(np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6]), 60)
+    assert used(bins) == 4
     bins.search()
-    assert (bins.free < 100).sum() <= before
-    assert all(bins.lengths[bins.bin_of == k].sum() == 100 - free for k, free in enumerate(bins.free))
+    assert used(bins) == 3
+
 
+def test_search_comes_close_to_packings_without_a_gap():
+    rng = np.random.default_rng(1)
+    before = after = 0
+    for _ in range(40):  # 20 full bins each, cut at random places
+        cuts = [np.r_[0, np.sort(rng.choice(np.arange(1, 100), rng.integers(1, 5), replace=False)), 100] for _ in range(20)]
+        bins = Bins(np.concatenate([np.diff(cut) for cut in cuts]), 100)
+        before += used(bins)
+        bins.search()
+        after += used(bins)
+    assert before >= 40 * 20 + 30 and after <= 40 * 20 + 15
 
-def test_any_two_documents_of_a_bin_can_be_exchanged_for_one():
+
+def test_two_documents_of_a_bin_can_be_exchanged_for_one():
     bins = Bins(np.array([93] + [9] * 8 + [6, 4, 3]), 100)  # best fit: 93+6, the others
     assert bins.free.tolist() == [1, 21]
-    assert bins._swap(np.flatnonzero(bins.bin_of == 1), 1)  # 4+3 for the 6
+    assert bins._exchange(1)  # 4+3 for the 6
     assert bins.free.tolist() == [0, 22]
 
 
+def test_packed_ids_are_those_of_the_tokenizers_library(documents, ranks):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    made_up = documents.select("doc_id", "text").union(documents.sparkSession.createDataFrame([(50, "a <|endoftext|> b </s>")], "doc_id long, text string"))
+    found = {r.doc_id: r.ids_crc32 for r in pack(made_up, ranks, size=100_000).collect()}
+    for r in made_up.collect():
+        ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        assert found[r.doc_id] == zlib.crc32(ids.tobytes())
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark, documents):
     rng = random.Random(6)
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["ße", "ür", "sch"], "cc": ["ción", "ñe", "lo"]}  # made-up languages
@@ -128,3 +156,21 @@ def test_language_is_learned_and_odd_texts_are_undetermined(spark, documents):
     for r in odd:
         assert (r.found.lang == "und") == (not any(c.isalpha() for c in r.text or ""))
         assert 0 <= r.found.score <= 1
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some text", None), (2, None, "en"), (3, "12", None)], [(1, "", "en"), (2, "text", None), (6, "", "de")]])
+def test_without_labelled_text_every_document_still_gets_its_row(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.held_out, r.lang_pred, r.score) for r in document_languages(spark, str(tmp_path)).collect()}
+    assert found == {k: (zlib.crc32(str(k).encode()) % 4 == 2, "und", 0.0) for k, _, _ in rows}
+
+
+def test_held_out_documents_are_never_learned_from(spark, tmp_path):
+    held_out = [k for k in range(2000) if zlib.crc32(str(k).encode()) % 4 == 2]
+    others = [k for k in range(2000) if k not in set(held_out)]
+    rows = [(k, "kato mika tomi " * 20, "aa") for k in others[:200]] + [(k, "ürße schür ßesch " * 20, "bb") for k in others[200:400]]
+    rows += [(k, "kato mika tomi " * 20, "never learned") for k in held_out[:50]] + [(held_out[50], "...", "aa")]  # made-up languages
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in document_languages(spark, str(tmp_path)).collect()}
+    assert {found[k].lang_pred for k in held_out[:50]} == {"aa"} and found[held_out[50]].lang_pred == "und"
+    assert all(found[k].held_out == (k in set(held_out)) for k, _, _ in rows)
