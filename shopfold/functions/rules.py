@@ -119,7 +119,8 @@ def compile_rule(rule: Rule, schema: T.StructType) -> CompiledRule:
     }[op]
     if op == "!=":
         return CompiledRule(rule, value.isNull() | cmp)
-    return CompiledRule(rule, F.coalesce(cmp, F.lit(False)))
+    # Spark takes a comparison with a number beyond the field's type for true even of NULL.
+    return CompiledRule(rule, value.isNotNull() & F.coalesce(cmp, F.lit(False)))
 
 
 @dataclass

@@ -491,3 +491,13 @@ def tier_churn_moves(
     return moves.groupBy("tier_before", "churn_before", "tier_after", "churn_after").agg(
         F.count(F.lit(1)).alias("users"), F.sum("added").alias("spend_added")
     )
+
+
+def restatement(users: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Totals and labels of ``users`` (user_id, late_clicks) in two versions of a snapshot."""
+    columns = {"visits": "total_visits", "spend": "total_spend", "segments": "segments", "churn": "churn_risk"}
+    both = users.select("user_id", "late_clicks")
+    for name, snapshot in (("before", before), ("after", after)):
+        figures = snapshot.select("user_id", *[F.col(column).alias(f"{key}_{name}") for key, column in columns.items()])
+        both = both.join(figures, "user_id", "left")
+    return both.select("user_id", "late_clicks", *[f"{key}_{name}" for key in columns for name in ("before", "after")])

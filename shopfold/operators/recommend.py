@@ -1,10 +1,10 @@
 """Product recommendations: explicit ALS on weighted interactions, with a popularity
 fallback for users the model has not seen.
 
-Scoring every product for every user is what top-k recommendation needs. Users
-and products are dealt into blocks, each pair of blocks is scored in one step,
-and a pair keeps only k candidates per user for the final ranking. Ties in
-predicted rating go to the lower product id.
+A predicted rating is at most the product of the two factors' norms. Products are
+therefore ranked by norm and scored in blocks, the largest norms first: once a
+user's k-th rating beats what a block could give, that block and all after it are
+skipped. The lists are exact; ties in predicted rating go to the lower product id.
 """
 
 from __future__ import annotations
@@ -14,17 +14,22 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.functions.weights import event_weight
 from shopfold.operators.daily import rows_in_days, user_clicks
+from shopfold.operators.numbering import number_rows
 from shopfold.session import shared_dir, work_dir
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # Users, and products, in a block; a pair of blocks is scored in memory at once.
 BLOCK_ROWS = 2048
+# Each round of the search covers this many times the blocks of all rounds before it.
+GROWTH = 8
+# Norms are rounded, so a block counts as out of reach only below this share of a rating.
+_MARGIN = 1 - 1e-9
 
 
 def drop_incomplete(clicks: DataFrame, required=("user_id", "product_id", "event_type")) -> DataFrame:
@@ -161,7 +166,8 @@ def _best_of_blocks(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFra
         above, level = scores > least, scores == least
         # Of the products level with the last place, those with the lowest ids fill the places left.
         places = keep - above.sum(axis=1, keepdims=True)
-        user, product = np.nonzero(above | level & (level.cumsum(axis=1, dtype=np.int32) <= places))
+        best = above | level & (level.cumsum(axis=1, dtype=np.int32) <= places)
+        user, product = np.nonzero(best & (scores >= users["least"].to_numpy()[:, None] * _MARGIN))
         return pd.DataFrame({
             "user_id": users["user_id"].to_numpy()[user],
             "product_id": products["product_id"].to_numpy()[product],
@@ -171,32 +177,75 @@ def _best_of_blocks(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFra
     return run
 
 
+def _norm(features: Column) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def reachable_blocks(users: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every user paired with the product blocks that may still hold one of their best.
+
+    ``users`` has norm and least, the k-th rating found so far (0 before there are k);
+    ``blocks`` has product_block and largest, the largest norm in it.
+    """
+    return users.join(blocks, F.col("norm") * F.col("largest") >= F.col("least") * _MARGIN)
+
+
 def recommend_known_users(model: ALSModel, k: int = config.RECOMMENDATIONS, users: DataFrame | None = None) -> DataFrame:
     """Per known user, the k product ids of highest predicted rating (ties by lower id).
 
     With ``users`` (a table with user_id), only those of them whom the model knows.
     """
-    wanted, products = users, product_factors(model)
-    users = user_factors(model)
+    wanted, users = users, user_factors(model)
     if wanted is not None:
         users = users.join(wanted.select("user_id"), "user_id", "left_semi")
-    user_blocks, product_blocks = (-(-factors.count() // BLOCK_ROWS) or 1 for factors in (users, products))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    users = users.withColumn("norm", _norm(F.col("features")))
+    products = product_factors(model).withColumn("norm", _norm(F.col("features")))
+    products = number_rows(products, F.desc("norm"), F.col("product_id"))
+    products = products.withColumn("product_block", F.floor(F.col("position") / BLOCK_ROWS))
+    blocks = products.where(F.col("position") % BLOCK_ROWS == 0).select("product_block", F.col("norm").alias("largest"))
+    # One norm per BLOCK_ROWS products; as a local table its size is known, which decides the join.
+    norms = sorted(tuple(row) for row in blocks.collect())
+    blocks = products.sparkSession.createDataFrame(norms, "product_block bigint, largest double")
+    open_, best, first, end = users.withColumn("least", F.lit(0.0)), None, 0, 1
+    while True:
+        covered = F.col("product_block").between(first, end - 1)
+        scored = _score_blocks(open_, products.where(covered), blocks.where(covered), k)
+        best = _written(_top(scored if best is None else best.union(scored), k), "best-products")
+        if end >= len(norms):
+            break
+        kth = best.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(0.0).alias("least"))
+        open_ = users.join(kth, "user_id", "left").fillna(0.0, "least")
+        open_ = _written(reachable_blocks(open_, blocks.where(F.col("product_block") == end)).select(open_.columns), "open-users")
+        if open_.isEmpty():
+            break
+        first, end = end, end * (GROWTH + 1)
+    order = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "product_id")))
+    ranked = best.groupBy("user_id").agg(order.alias("r"))
+    return ranked.select("user_id", F.transform("r", lambda x: x["product_id"]).alias("recommendations"))
 
-    def dealt(key: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
-    left = users.select("*", dealt("user_id", user_blocks).alias("ub"), every(product_blocks).alias("pb"))
-    right = products.select("*", dealt("product_id", product_blocks).alias("pb"), every(user_blocks).alias("ub"))
-    scored = left.groupBy("ub", "pb").cogroup(right.groupBy("ub", "pb")).applyInPandas(
+def _score_blocks(users: DataFrame, products: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """The k best (user_id, product_id, score) of every user in each product block within reach."""
+    user_blocks = -(-users.count() // BLOCK_ROWS) or 1
+    dealt = F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int")
+    left = reachable_blocks(users, blocks).select("user_id", "features", "least", "product_block", dealt.alias("user_block"))
+    right = products.withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
+    right = right.select("product_id", "features", "product_block", "user_block")
+    key = ["user_block", "product_block"]
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(
         _best_of_blocks(k), "user_id bigint, product_id bigint, score double"
     )
-    ranked = scored.groupBy("user_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "product_id"))), 1, k).alias("r")
-    )
-    return ranked.select("user_id", F.transform("r", lambda x: x["product_id"]).alias("recommendations"))
+
+
+def _top(scored: DataFrame, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    return scored.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def all_recommendations(model: ALSModel, clicks: DataFrame, day, k: int = config.RECOMMENDATIONS) -> DataFrame:

@@ -1,10 +1,10 @@
 """Rule-based segments: evaluation over profiles and maintenance of memberships.
 
-Rules become Column predicates, a group of whole segments at a time. Every
-segment of a group is evaluated in one scan of the profiles: each row emits the
-ids of the rules or segments it passes, with no join and no shuffle.
-Memberships are joined with the segment definitions, whose size Spark knows, so
-it broadcasts them when they are few.
+A few rules become Column predicates: each profile emits the ids of the rules or
+segments it passes, with no join and no shuffle. Many rules are looked up in an index
+of their thresholds instead, so that the plan does not grow with them. Either way the
+profiles are read once. Memberships are joined with the segment definitions, whose
+size Spark knows, so it broadcasts them when they are few.
 """
 
 from __future__ import annotations
@@ -16,17 +16,16 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopfold.functions.cleaning import scrub_non_finite
-from shopfold.functions.rules import (
-    CompiledRule,
-    compile_rule,
-    rules_from_rows,
-    segment_predicate,
-)
+from shopfold.functions.rule_index import look_up_rules, look_up_segments
+from shopfold.functions.rules import Rule, compile_rule, rules_from_rows, segment_predicate
 
-# Rules compiled into one scan of the profiles; a segment's rules stay together.
-RULES_PER_SCAN = 1000
+# Up to so many rules become part of the plan; more are sent to the executors as an index.
+COMPILED_RULES = 1000
+# Rules in one index, which takes about 100 bytes for each; the profiles are read once per index.
+INDEXED_RULES = 1_000_000
 
 
 def active_segments(segments: DataFrame) -> DataFrame:
@@ -34,29 +33,30 @@ def active_segments(segments: DataFrame) -> DataFrame:
     return segments.where(F.col("is_active") & F.col("segment_id").isNotNull()).select("segment_id").distinct()
 
 
-def compiled_groups(profiles: DataFrame, rules: DataFrame) -> Iterator[list[CompiledRule]]:
-    """The rules in order of segment, compiled in groups of about RULES_PER_SCAN."""
-    schema = scrub_non_finite(profiles).schema
+def _portions(rules: DataFrame) -> Iterator[list[Rule]]:
+    """The rules in order of segment, in portions of about INDEXED_RULES; a segment's rules stay together."""
     columns = rules.select("rule_id", "segment_id", "field", "operator", "value", "logic")
-    group: list[CompiledRule] = []
-    ordered = rules_from_rows(columns.orderBy("segment_id", "rule_id").toLocalIterator())
+    portion: list[Rule] = []
+    ordered = (rules_from_rows([row])[0] for row in columns.orderBy("segment_id", "rule_id").toLocalIterator())
     for _, own in groupby(ordered, key=lambda rule: rule.segment_id):
-        found = [compile_rule(rule, schema) for rule in own]
-        if group and len(group) + len(found) > RULES_PER_SCAN:
-            yield group
-            group = []
-        group += found
-    if group:
-        yield group
-
-
-def _evaluate(profiles: DataFrame, rules: DataFrame, id_name: str,
-              cases: Callable[[list[CompiledRule]], list[tuple[int, Column]]]) -> DataFrame:
-    """Rows (id, user_id) for every case a profile passes, in one pass per group of rules."""
-    profiles = scrub_non_finite(profiles)
+        found = list(own)
+        if portion and len(portion) + len(found) > INDEXED_RULES:
+            yield portion
+            portion = []
+        portion += found
+    if portion:
+        yield portion
+
+
+def _evaluate(profiles: DataFrame, rules: DataFrame, id_name: str, compiled: Callable[[list[Rule], StructType], list[tuple[int, Column]]],
+              looked_up: Callable[[DataFrame, list[Rule]], DataFrame]) -> DataFrame:
+    """Rows (id, user_id) for every rule or segment that a profile passes."""
+    profiles = scrub_non_finite(profiles).where(F.col("user_id").isNotNull())
     parts = []
-    for group in compiled_groups(profiles, rules):
-        if found := cases(group):
+    for portion in _portions(rules):
+        if len(portion) > COMPILED_RULES:
+            parts.append(looked_up(profiles, portion))
+        elif found := compiled(portion, profiles.schema):
             hits = F.array_compact(F.array(*[F.when(pred, F.lit(i).cast("bigint")) for i, pred in found]))
             parts.append(profiles.select(F.explode(hits).alias(id_name), "user_id"))
     if not parts:
@@ -69,23 +69,31 @@ def filter_by_rule(profiles: DataFrame, rules: DataFrame) -> DataFrame:
 
     Invalid rules (unknown operator, unparseable value) pass nobody.
     """
-    return _evaluate(profiles, rules, "rule_id",
-                     lambda group: [(c.rule.rule_id, c.predicate) for c in group if c.valid])
+
+    def predicates(portion: list[Rule], schema: StructType) -> list[tuple[int, Column]]:
+        found = [compile_rule(rule, schema) for rule in portion]
+        return [(c.rule.rule_id, c.predicate) for c in found if c.valid]
+
+    return _evaluate(profiles, rules, "rule_id", predicates, look_up_rules)
 
 
 def skipped_rules(profiles: DataFrame, rules: DataFrame) -> list[int]:
     """Ids of the rules a segment evaluation skips."""
-    return sorted(c.rule.rule_id for group in compiled_groups(profiles, rules) for c in group if not c.valid)
+    schema = scrub_non_finite(profiles).schema
+    return sorted(rule.rule_id for portion in _portions(rules) for rule in portion if not compile_rule(rule, schema).valid)
 
 
 def filter_by_rules(profiles: DataFrame, rules: DataFrame, strict: bool = False) -> DataFrame:
     """Rows (segment_id, user_id) for every segment of the rule table and matching user."""
 
-    def predicates(group: list[CompiledRule]) -> list[tuple[int, Column]]:
-        by_segment = groupby(group, key=lambda c: c.rule.segment_id)
-        return [(segment, segment_predicate(list(own), segment, strict).predicate) for segment, own in by_segment]
+    def predicates(portion: list[Rule], schema: StructType) -> list[tuple[int, Column]]:
+        by_segment = groupby(portion, key=lambda rule: rule.segment_id)
+        return [
+            (segment, segment_predicate([compile_rule(rule, schema) for rule in own], segment, strict).predicate)
+            for segment, own in by_segment
+        ]
 
-    return _evaluate(profiles, rules, "segment_id", predicates)
+    return _evaluate(profiles, rules, "segment_id", predicates, lambda rows, portion: look_up_segments(rows, portion, strict))
 
 
 def evaluated_segments(segments: DataFrame, rules: DataFrame) -> DataFrame:

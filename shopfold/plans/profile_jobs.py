@@ -1,4 +1,5 @@
-"""Profile jobs: the daily step, the first run and the backfill of a run of days.
+"""Profile jobs: the daily step, the first run, the backfill of a run of days and
+their correction after late clicks.
 
 Each job reads the previous snapshot from a snapshot root, writes its own
 day(s) there and returns what it wrote, read back, so downstream work starts
@@ -10,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.config import ChurnLimits, TierLimits
 from shopfold.operators import profiles
-from shopfold.operators.daily import as_date
+from shopfold.operators.daily import as_date, user_clicks
 from shopfold.schemas import CLICK_PROFILE
+from shopfold.session import work_dir
 from shopfold.sources import snapshots
 
 
@@ -71,6 +74,47 @@ def backfill(
     return snapshots.read_snapshot(spark, snapshot_root, e, CLICK_PROFILE)
 
 
+def restate(clicks: DataFrame, late: DataFrame, snapshot_root: str, start, end) -> DataFrame:
+    """Corrects the stored snapshots after the clicks ``late`` arrived, and reports what changed.
+
+    ``clicks`` holds all clicks, the late ones included; ``late`` needs their user_id and
+    event_time. Only users with late clicks from ``start`` to ``end`` are folded again,
+    from the snapshot before their first late day on. All other users' rows are copied
+    as stored. Snapshots before the first late day are left alone; running the job again
+    gives the same snapshots. Raises SnapshotMissing if one of the days was never written.
+
+    Returns one row per user with late clicks: their number and the user's totals and
+    labels in the snapshot of ``end``, before and after (NULL where it lacked the user).
+    """
+    spark = clicks.sparkSession
+    found = user_clicks(late, start, end).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("late_clicks"), F.min(F.to_date("event_time")).alias("first_late")
+    )
+    users = _written(found, "late-users")
+    first, last = users.agg(F.min("first_late")).first()[0], as_date(end)
+    if first is None:
+        return profiles.restatement(users, *[spark.createDataFrame([], CLICK_PROFILE)] * 2)
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    stored = [snapshots.read_snapshot(spark, snapshot_root, day, CLICK_PROFILE) for day in days]
+    before = _written(stored[-1].join(users, "user_id", "left_semi"), "before-restatement")
+
+    previous = snapshots.read_snapshot(spark, snapshot_root, first - dt.timedelta(days=1), CLICK_PROFILE)
+    own = [rows.join(users, "user_id", "left_semi") for rows in (previous, user_clicks(clicks, first, last))]
+    corrected = profiles.fold_profiles(*own, first, last, every_day=True)
+    others = snapshots.read_days(spark, snapshot_root, first, last, CLICK_PROFILE).join(users, "user_id", "left_anti")
+    # Written aside first: the stored days are still being read.
+    whole = _written(corrected.unionByName(others), "restated-profiles", snapshots.DAY_COLUMN)
+    snapshots.write_days(whole, snapshot_root, first, last)
+    after = snapshots.read_snapshot(spark, snapshot_root, last, CLICK_PROFILE)
+    return profiles.restatement(users, before, after)
+
+
+def _written(rows: DataFrame, name: str, *by: str) -> DataFrame:
+    path = work_dir(rows.sparkSession, name)
+    rows.write.partitionBy(*by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def profiles_as_of(clicks: DataFrame, previous: DataFrame, start, as_of, history: bool = True) -> DataFrame:
     """The lifetime snapshot of ``as_of`` without writing the days in between; without
     ``history`` its order histories are left empty."""

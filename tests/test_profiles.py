@@ -10,7 +10,7 @@ from shopfold.config import ChurnLimits
 from shopfold.functions.labels import churn_risk_label
 from shopfold.operators import daily, profiles
 from shopfold.plans import profile_jobs, views
-from shopfold.schemas import CLICKS
+from shopfold.schemas import CLICK_PROFILE, CLICKS
 from shopfold.sources import snapshots
 from tests.sqlcheck import norm
 
@@ -223,3 +223,43 @@ def test_label_moves_equal_a_join_of_both_snapshots(spark, folder, request):
         expected[key] = users + 1, added + (now["total_spend"] or 0) - ((then and then["total_spend"]) or 0)
     assert {tuple(r)[:4]: tuple(r)[4:] for r in views.tier_churn_moves(spark, root).collect()} == expected
     assert any(key[0] is None for key in expected)
+
+
+def snapshot_days(spark, root, start, end):
+    """Every stored snapshot as plain rows, with maps and arrays made comparable."""
+    rows = snapshots.read_days(spark, root, start, end, CLICK_PROFILE).select(*CLICK_PROFILE.fieldNames())
+    return sorted(repr([sorted(v.items()) if isinstance(v, dict) else v for v in row]) for row in rows.collect())
+
+
+def test_restating_late_clicks_equals_a_full_backfill(spark, tables_dir, tmp_path):
+    clicks, prior = tables.clicks(spark, tables_dir), tables.prior_profiles(spark, tables_dir)
+    # Every 40th user's clicks of two days come late, and one user is known from late clicks only.
+    is_late = F.expr("user_id % 40 = 0 and date(event_time) in ('2023-10-04', '2023-10-06')") & F.col("event_time").isNotNull()
+    new = clicks.where("user_id is not null and event_type = 'purchase' and date(event_time) = '2023-10-05'").limit(1)
+    new = new.withColumn("user_id", F.lit(1).cast("bigint")).withColumn("user_session", F.lit("new")).checkpoint()
+    on_time, late = clicks.where(~F.coalesce(is_late, F.lit(False))), clicks.where(is_late).union(new)
+    root, full = str(tmp_path / "stored"), str(tmp_path / "full")
+    for folder in (root, full):
+        snapshots.write_snapshot(prior, folder, "2023-09-30")
+    profile_jobs.backfill(on_time, root, "2023-10-01", "2023-10-09", previous=prior)
+    profile_jobs.backfill(clicks.union(new), full, "2023-10-01", "2023-10-09", previous=prior)
+    early = {p: p.stat().st_mtime_ns for p in (tmp_path / "stored" / "update_day=2023-10-03").iterdir()}
+    old = {r.user_id: r for r in snapshots.read_snapshot(spark, root, "2023-10-09", CLICK_PROFILE).collect()}
+    expected = snapshot_days(spark, full, "2023-10-01", "2023-10-09")
+    for _ in range(2):  # a rerun leaves the same snapshots
+        report = {r.user_id: r for r in profile_jobs.restate(clicks.union(new), late, root, "2023-10-01", "2023-10-09").collect()}
+        assert snapshot_days(spark, root, "2023-10-01", "2023-10-09") == expected
+        if old:
+            counts = {r.user_id: r["count"] for r in late.groupBy("user_id").count().collect()}
+            assert {user: r.late_clicks for user, r in report.items()} == counts
+            assert report[1].visits_before is None and report[1].visits_after == 1
+            for user, r in report.items():
+                known = old.get(user)
+                assert (r.spend_before, r.churn_before) == ((known.total_spend, known.churn_risk) if known else (None, None))
+        old = None
+    assert early == {p: p.stat().st_mtime_ns for p in (tmp_path / "stored" / "update_day=2023-10-03").iterdir()}
+
+
+def test_restating_without_late_clicks_changes_nothing(spark, tables_dir, tmp_path):
+    clicks = tables.clicks(spark, tables_dir)
+    assert profile_jobs.restate(clicks, clicks.limit(0), str(tmp_path), "2023-10-01", "2023-10-09").collect() == []

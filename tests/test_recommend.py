@@ -58,9 +58,33 @@ def test_top_k_is_exact_with_ties_to_lower_ids(trained):
 def test_scoring_in_many_blocks_equals_one_block(trained, monkeypatch):
     _, _, _, model = trained
     whole = {r.user_id: r.recommendations for r in recommend.recommend_known_users(model, 5).collect()}
-    monkeypatch.setattr(recommend, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 20)
+    tried, score = [], recommend._score_blocks
+
+    def counted(users, products, blocks, k):
+        tried.append(recommend.reachable_blocks(users, blocks).count())
+        return score(users, products, blocks, k)
+
+    monkeypatch.setattr(recommend, "_score_blocks", counted)
     blocks = {r.user_id: r.recommendations for r in recommend.recommend_known_users(model, 5).collect()}
     assert blocks == whole
+    every = len(whole) * -(-recommend.product_factors(model).count() // 20)
+    assert sum(tried) < 0.6 * every  # the other pairs of a user and a block are skipped
+
+
+def test_ties_and_missing_ratings_survive_the_bounds(spark, monkeypatch):
+    """Products of one rating everywhere, users without any factor, and fewer products than places."""
+    users = [(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [0.5, 2.0])]
+    products = [(k, [1.0, 0.0]) for k in range(9, 0, -1)] + [(k, [0.0, 0.0]) for k in range(10, 20)] + [(0, [0.0, 1.0])]
+
+    class Model:
+        userFactors = spark.createDataFrame(users, "id int, features array<float>")
+        itemFactors = spark.createDataFrame(products, "id int, features array<float>")
+
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 3)
+    found = {r.user_id: r.recommendations for r in recommend.recommend_known_users(Model, 4).collect()}
+    assert found == {1: [1, 2, 3, 4], 2: [0, 1, 2, 3], 3: [0, 1, 2, 3]}
+    assert {len(r.recommendations) for r in recommend.recommend_known_users(Model, 50).collect()} == {20}
 
 
 def test_all_recommendations_cover_known_and_new_users_once(trained):

@@ -3,6 +3,7 @@ evaluation of the same rules over the collected unified profiles."""
 
 import datetime as dt
 import math
+import random
 import re
 
 import pytest
@@ -300,14 +301,54 @@ def test_first_middle_and_last_page_over_several_ranges(spark, unified):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_rules_in_several_groups_give_the_same_members(spark, tables_dir, unified, monkeypatch):
-    df, rules = unified[0], tables.segment_rules(spark, tables_dir)
-    for evaluate in (segments.filter_by_rule, segments.filter_by_rules):
-        monkeypatch.setattr(segments, "RULES_PER_SCAN", 1000)
-        whole = sorted(tuple(r) for r in evaluate(df, rules).collect())
-        monkeypatch.setattr(segments, "RULES_PER_SCAN", 10)
-        assert len(list(segments.compiled_groups(df, rules))) > 1
-        assert sorted(tuple(r) for r in evaluate(df, rules).collect()) == whole
+def made_up_rules(spark, rows, count):
+    """Random rules over every kind of field, with thresholds at, between and far from the values."""
+    rng = random.Random(count)
+    fields = {name: [r[name] for r in rows if r[name] is not None][:50] for name in sorted(rows[0]) if name not in MAPS | {"purchase_history"}}
+    for name in sorted(MAPS):
+        for key in sorted({key for r in rows for key in r[name] or {}}):
+            fields[f"{name}.{key}"] = [r[name][key] for r in rows if key in (r[name] or {})][:50]
+    found = []
+    for k in range(count):
+        name = rng.choice([*fields, "total_visits", "total_spend", "no_such_field", "brand_preferences.no such brand"])
+        seen = rng.choice(fields.get(name) or [1])
+        if name in TIME_FIELDS:
+            text = rng.choice([str(seen)[:10], "2023-11-01", "1850-01-01", "2023-13-01"])
+        elif isinstance(seen, (int, float)) and not isinstance(seen, bool):
+            text = rng.choice([repr(seen), f" {seen + 0.5}", f"-{abs(seen)}.25", "0", "99999999999999999999", "-99999999999999999999.5", "x"])
+        else:
+            text = "5"
+        found.append((k, rng.randint(1, max(2, count // 3)), name, rng.choice([*OPS, "=>"]), text, rng.choice(["AND", "OR", None])))
+    return spark.createDataFrame(found, "rule_id long, segment_id long, field string, operator string, value string, logic string")
+
+
+def test_the_rule_index_gives_the_members_of_compiled_rules(spark, tables_dir, unified, monkeypatch):
+    df, rows = unified
+    df = df.where("user_id % 5 = 0 or total_visits > 50").checkpoint()
+    for rules in (tables.segment_rules(spark, tables_dir), made_up_rules(spark, rows, 200)):
+        for evaluate in (segments.filter_by_rule, segments.filter_by_rules):
+            monkeypatch.setattr(segments, "COMPILED_RULES", 1000)
+            compiled = sorted(tuple(r) for r in evaluate(df, rules).collect())
+            monkeypatch.setattr(segments, "COMPILED_RULES", 0)
+            assert sorted(tuple(r) for r in evaluate(df, rules).collect()) == compiled
+            monkeypatch.setattr(segments, "INDEXED_RULES", rules.count() // 4)
+            assert len(list(segments._portions(rules))) > 1
+            assert sorted(tuple(r) for r in evaluate(df, rules).collect()) == compiled
+            monkeypatch.setattr(segments, "INDEXED_RULES", 1_000_000)
+
+
+def test_many_rules_are_evaluated_in_one_scan(spark, four, capsys):
+    """30,000 segments, each a range of one spend value."""
+    rules = spark.range(60_000).selectExpr(
+        "id as rule_id", "id div 2 as segment_id", "'total_spend' as field", "if(id % 2 = 0, '>=', '<') as operator",
+        "cast(id div 2 + id % 2 as string) as value", "if(id % 2 = 0, 'AND', 'OR') as logic",
+    )
+    found = segments.filter_by_rules(four, rules)
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("MapInPandas") <= 3  # in the tree, in the details, and no more
+    spends = {r.user_id: r.total_spend for r in four.collect() if r.total_spend is not None}
+    expected = {(int(spend), user) for user, spend in spends.items() if 0 <= spend < 30_000}
+    assert {tuple(r) for r in found.collect()} == expected
 
 
 def test_segment_and_list_views_read_only_what_they_need(spark, tables_dir, capsys):
