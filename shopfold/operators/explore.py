@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfold import config
 from shopfold.functions.cleaning import scrub_non_finite
+from shopfold.operators.numbering import read_places, store_order
 from shopfold.operators.profiles import flatten_maps
 from shopfold.operators.segments import audience_size, chosen_members, segment_name_lists, user_segment_lists
 from shopfold.schemas import SERVED_FIELDS
@@ -31,34 +32,26 @@ def _check_page(page: int, size: int) -> int:
     return (page - 1) * size
 
 
-def numbered_page(keys: DataFrame, key: str, skip: int, size: int) -> DataFrame:
-    """Rows (key, position) of positions skip+1 .. skip+size in ascending ``key`` order.
+def store_page_index(profiles: DataFrame, path: str) -> None:
+    """Stores the order of a snapshot's users at ``path``, once for all its list pages."""
+    store_order(profiles.select("user_id").where(F.col("user_id").isNotNull()), path, "user_id")
 
-    ``keys`` holds distinct, non-NULL keys. They are written once in ranges of
-    similar size; the number of keys in each range tells which ranges hold the
-    page, and only those are read again and sorted.
+
+def read_page(spark: SparkSession, path: str, page: int = 1, size: int = 10) -> DataFrame:
+    """One page of a stored index in ascending user_id, with the 1-based position in the whole order.
+
+    Reads the part of the index that holds the page and writes nothing.
     """
-    spark = keys.sparkSession
-    path = work_dir(spark, "page-keys")
-    keys.select(key).repartitionByRange(key).select(key, F.spark_partition_id().alias("_range")).write.parquet(path)
-    ranges = spark.read.schema(keys.select(key, F.lit(0).alias("_range")).schema).parquet(path)
-    before, starts = 0, {}
-    for part, count in sorted(tuple(r) for r in ranges.groupBy("_range").count().collect()):
-        if before < skip + size and before + count > skip:
-            starts[part] = before
-        before += count
-    start = F.coalesce(*[F.when(F.col("_range") == part, F.lit(n)) for part, n in starts.items()], F.lit(0))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
-    held = ranges.where(F.col("_range").isin(list(starts)))
-    return held.select(key, (start + place).cast("bigint").alias("position")).where(
-        (F.col("position") > skip) & (F.col("position") <= skip + size)
-    )
+    found = read_places(spark, path, _check_page(page, size), size)
+    return found.select("user_id", (F.col("position") + 1).alias("position"))
 
 
 def page_profiles(profiles: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
     """One page of profiles in ascending user_id, with the 1-based position in the whole order."""
-    skip = _check_page(page, size)
-    return numbered_page(profiles.select("user_id").where(F.col("user_id").isNotNull()), "user_id", skip, size)
+    _check_page(page, size)
+    path = work_dir(profiles.sparkSession, "page-index")
+    store_page_index(profiles, path)
+    return read_page(profiles.sparkSession, path, page, size)
 
 
 def flatten_orders(profiles: DataFrame) -> DataFrame:
@@ -94,10 +87,7 @@ def segment_profile_page(
 ) -> DataFrame:
     """One page of the chosen segments' members (by user_id) that have a profile, with
     segment names, tier, churn band, spend, the audience total and the page count."""
-    skip = _check_page(page, size)
-    candidates = numbered_page(chosen_members(members, segment_ids).distinct(), "user_id", skip, size).select(
-        "user_id"
-    )
+    candidates = page_profiles(chosen_members(members, segment_ids).distinct(), page, size).select("user_id")
     totals = audience_size(profiles, members, segment_ids, size).first()
     names = segment_name_lists(members.join(candidates, "user_id", "left_semi"), segments)
     rows = (

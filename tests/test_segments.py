@@ -301,6 +301,22 @@ def test_first_middle_and_last_page_over_several_ranges(spark, unified):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def test_a_page_reads_one_stretch_of_the_stored_index(spark, tmp_path, capsys):
+    users = spark.range(0, 50_000, 1, 20).select((F.col("id") * 7 % 50_000).alias("user_id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        explore.store_page_index(users, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    before = sorted(tmp_path.rglob("*"))
+    for page in (1, 63, 64, 500, 501):
+        found = explore.read_page(spark, str(tmp_path), page, 100)
+        assert sorted(tuple(r) for r in found.collect()) == [(k, k + 1) for k in range(100 * page - 100, 100 * page) if k < 50_000]
+    assert sorted(tmp_path.rglob("*")) == before
+    explore.read_page(spark, str(tmp_path), 64, 100).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_row,", capsys.readouterr().out)
+
+
 def made_up_rules(spark, rows, count):
     """Random rules over every kind of field, with thresholds at, between and far from the values."""
     rng = random.Random(count)
