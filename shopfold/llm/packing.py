@@ -109,99 +109,103 @@ class Bins:
         cannot be emptied.
         """
         least = -(-int(self.lengths.sum()) // self.size)
+        if (self.free < self.size).sum() <= least:
+            return
+        is_full = self.free[self.bin_of] == 0
+        self.groups, self.full = (self._groups_of(np.flatnonzero(items)) for items in (~is_full, is_full))
+        self.full = self.full[:, self.full[3] >= 0]  # of full bins only pairs are ever taken
         changed = True
         while changed:
             changed = False
             for source in np.argsort(-self.free, kind="stable").tolist():
                 if (self.free < self.size).sum() <= least:
                     return
-                if 0 < self.free[source] < self.size:
-                    while self._exchange(source):
-                        changed = True
+                while 0 < self.free[source] < self.size and self._exchange(source):
+                    changed = True
 
-    def _exchange(self, source: int) -> bool:
-        """Make the exchange out of ``source`` that raises squared fill most, if there is any."""
-        own = np.flatnonzero(self.bin_of == source)
-        if not len(own):
-            return False
-        given = self._groups(own[np.argsort(self.bin_of[own], kind="stable")])
-        targets = np.flatnonzero((self.free > 0) & (self.free < self.size))
-        targets = targets[targets != source]
-        items = np.flatnonzero((self.free[self.bin_of] > 0) & (self.bin_of != source))
-        single = [(targets, np.zeros(len(targets), dtype=np.int64), np.full((len(targets), 2), -1)), self._described(items[:, None])]
-        if self._best(source, given, single) or self._best(source, given[: len(own)], [self._described(self._pairs(items))]):
-            return True
-        return self._split(source, own)
-
-    def _split(self, source: int, own: np.ndarray) -> bool:
-        """Exchange one document for two of the same total in a fuller bin: smaller ones find a place more easily."""
-        pairs = self._pairs(np.flatnonzero(self.free[self.bin_of] < self.free[source]))
-        totals = self.lengths[pairs].sum(axis=1)
-        for item in own[np.argsort(-self.lengths[own], kind="stable")].tolist():
-            if len(same := np.flatnonzero(totals == self.lengths[item])):
-                one, other = pairs[same[0]].tolist()
-                target = int(self.bin_of[one])
-                for moved, to in ((one, source), (other, source), (item, target)):
-                    self._put(moved, to)
-                return True
-        return False
+    def _groups_of(self, items: np.ndarray) -> np.ndarray:
+        """Columns (bin, total, document, other document) of what the bins of ``items`` can give at once.
 
-    def _described(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bins, total lengths and members (filled up with -1) of groups of documents."""
-        members = np.full((len(groups), 2), -1)
-        members[:, : groups.shape[1]] = groups
-        return self.bin_of[groups[:, 0]], self.lengths[groups].sum(axis=1), members
-
-    def _pairs(self, items: np.ndarray) -> np.ndarray:
-        """Pairs of documents in one bin; those of one length are alike, so two of each stand for all."""
+        That is nothing, one document or two; -1 stands for none. Documents of one
+        length in a bin are alike, so two of each stand for all.
+        """
         items = items[np.lexsort([self.lengths[items], self.bin_of[items]])]
         bins, lengths = self.bin_of[items], self.lengths[items]
-        third = np.r_[[False] * min(2, len(items)), (bins[2:] == bins[:-2]) & (lengths[2:] == lengths[:-2])]
-        items, bins = items[~third], bins[~third]
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        third = np.zeros(len(items), dtype=bool)
+        third[2:] = (bins[2:] == bins[:-2]) & (lengths[2:] == lengths[:-2])
+        items, bins, lengths = items[~third], bins[~third], lengths[~third]
+        none = np.full(len(items), -1)
+        nothing = np.unique(bins)
+        found = [np.stack([nothing, 0 * nothing, none[: len(nothing)], none[: len(nothing)]]), np.stack([bins, lengths, items, none])]
         for apart in range(1, len(items)):
             same = np.flatnonzero(bins[apart:] == bins[:-apart])
             if not len(same):
                 break
-            found.append(np.stack([items[same], items[same + apart]], axis=1))
-        return np.concatenate(found)
+            found.append(np.stack([bins[same], lengths[same] + lengths[same + apart], items[same], items[same + apart]]))
+        return np.concatenate(found, axis=1)
 
-    def _groups(self, own: np.ndarray) -> list[tuple[int, ...]]:
-        return [(item,) for item in own.tolist()] + [tuple(pair) for pair in self._pairs(own).tolist()]
+    def _exchange(self, source: int) -> bool:
+        """Make the exchange out of ``source`` that raises squared fill most, if there is any."""
+        bins, _, one, two = self.groups
+        own = bins == source
+        given = self.groups[:, own & (one >= 0)]
+        single = given[:, given[3] < 0]
+        if self._best(source, given, ~own & (two < 0)) or self._best(source, single, ~own & (two >= 0)):
+            return True
+        # One document for two of the same total in a fuller bin: smaller ones find a place more easily.
+        wanted = np.zeros(self.size + 1, dtype=bool)
+        wanted[single[1]] = True
+        for groups in (self.full, self.groups):
+            same = np.flatnonzero(wanted[groups[1]])
+            same = same[(groups[3, same] >= 0) & (self.free[groups[0, same]] < self.free[source])]
+            if len(same):
+                taken = groups[:, same[groups[1, same].argmax()]]
+                self._swap(source, single[:, single[1] == taken[1]][:, 0], taken)
+                return True
+        return False
 
-    def _best(self, source: int, given: list[tuple[int, ...]], taken: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> bool:
-        bins, lengths, members = (np.concatenate(part) for part in zip(*taken))
-        if not len(bins):
+    def _best(self, source: int, given: np.ndarray, allowed: np.ndarray) -> bool:
+        taken = self.groups[:, allowed]
+        if not taken.size or not given.size:
             return False
-        by_sum = {sum(self.lengths[list(group)].tolist()): group for group in reversed(given)}
-        most = np.zeros(self.size + 1, dtype=np.int64)  # the largest sum up to each number of tokens
-        sums = [total for total in by_sum if total <= self.size]
-        most[sums] = sums
+        most = np.zeros(self.size + 1, dtype=np.int64)  # the largest total up to each number of tokens
+        most[given[1]] = given[1]
         most = np.maximum.accumulate(most)
-        moved = most[np.minimum(lengths + self.free[bins], self.size)] - lengths
+        room = self.free[taken[0]]
+        moved = most[taken[1] + room] - taken[1]
         # (t + m)^2 + (s - m)^2 > t^2 + s^2 for fills t and s, if m tokens move from s to t
-        rise = np.where(moved > 0, moved * (self.free[source] - self.free[bins] + moved), 0)
+        rise = np.where(moved > 0, moved * (self.free[source] - room + moved), 0)
         best = int(rise.argmax())
         if rise[best] <= 0:
             return False
-        target = int(bins[best])
-        for item in members[best][members[best] >= 0].tolist():
-            self._put(item, source)
-        for item in by_sum[int(moved[best] + lengths[best])]:
-            self._put(item, target)
+        self._swap(source, given[:, given[1] == moved[best] + taken[1, best]][:, 0], taken[:, best])
         return True
 
-    def _put(self, item: int, target: int) -> None:
-        self.free[self.bin_of[item]] += self.lengths[item]
-        self.free[target] -= self.lengths[item]
-        self.bin_of[item] = target
+    def _swap(self, source: int, given: np.ndarray, taken: np.ndarray) -> None:
+        """Put the documents of one group into the other's bin and the reverse."""
+        target, moved = int(taken[0]), int(given[1] - taken[1])
+        self.bin_of[given[2:][given[2:] >= 0]] = target
+        self.bin_of[taken[2:][taken[2:] >= 0]] = source
+        self.free[target] -= moved
+        self.free[source] += moved
+        for changed, was_full in ((source, False), (target, self.free[target] + moved == 0)):
+            own = self._groups_of(np.flatnonzero(self.bin_of == changed))
+            if was_full:
+                self.full = self.full[:, self.full[0] != changed]
+            else:
+                self.groups = self.groups[:, self.groups[0] != changed]
+            if self.free[changed]:
+                self.groups = np.concatenate([self.groups, own], axis=1)
+            else:
+                self.full = np.concatenate([self.full, own[:, own[3] >= 0]], axis=1)
 
 
-def _pack_shard(size: int, level: int):
+def _pack_shard(size: int, level: int, last: bool):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "piece", "start", "length", "ids_crc32"], ignore_index=True)
         bins = Bins(frame["length"].to_numpy(), size)
-        bins.search()
+        if last:
+            bins.search()
         frame["offset"] = frame.groupby(bins.bin_of)["length"].cumsum() - frame["length"]
         frame["sequence_id"] = (level * 2**56) + frame["shard"] * 2**24 + bins.bin_of
         frame["free"] = bins.free[bins.bin_of]
@@ -221,8 +225,8 @@ def pack(
     repeatedly; other columns are ignored; an empty table gives an empty result.
 
     Pieces are dealt at random into shards of about SHARD, each packed by one task.
-    The documents of sequences that stay over one twentieth empty are gathered and
-    packed anew, until one shard holds them or they no longer get fewer.
+    The documents of sequences with free space are gathered and packed anew, until one
+    shard holds them or they no longer get fewer. The local search then runs on these.
     """
     pieces = staged(cut(docs, ranks, size, end_id, id_col, text_col), "pieces")
     done, level, before = [], 0, None
@@ -231,13 +235,14 @@ def pack(
         count = pieces.count()
         shards = -(-count // SHARD) or 1
         shard = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(level)), F.lit(shards))
-        packed = pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(_pack_shard(size, level), schema)
+        last = shards == 1 or before is not None and count > before // 2
+        packed = pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(_pack_shard(size, level, last), schema)
         packed = staged(packed, "packed")
-        if shards == 1 or before is not None and count > before // 2:
+        if last:
             done.append(packed)
             break
-        done.append(packed.where(F.col("free") <= size // 20))
-        pieces = packed.where(F.col("free") > size // 20).drop("sequence_id", "offset", "free")
+        done.append(packed.where("free = 0"))
+        pieces = packed.where("free > 0").drop("sequence_id", "offset", "free")
         level, before = level + 1, count
     whole = done[0]
     for part in done[1:]:

@@ -130,6 +130,7 @@ def test_search_comes_close_to_packings_without_a_gap():
 def test_two_documents_of_a_bin_can_be_exchanged_for_one():
     bins = Bins(np.array([93] + [9] * 8 + [6, 4, 3]), 100)  # best fit: 93+6, the others
     assert bins.free.tolist() == [1, 21]
+    bins.groups, bins.full = bins._groups_of(np.arange(12)), bins._groups_of(np.arange(0))
     assert bins._exchange(1)  # 4+3 for the 6
     assert bins.free.tolist() == [0, 22]
 
