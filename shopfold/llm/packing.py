@@ -35,12 +35,15 @@ class Tokens:
 
     def __init__(self, ranks: dict[bytes, int]):
         pattern = PATTERN.replace(r"\s+(?!\S)|", "")
-        self.merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+        self.merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> bytes:
         ends = [m.end() for m in _CUT.finditer(text)]
-        parts = [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)])]
-        return b"".join([self.merge(part, disallowed_special=()).astype("<u4").tobytes() for part in parts])
+        packed = bytearray()
+        for start, end in zip([0, *ends], [*ends, len(text)]):
+            ids = self.merge(text[start:end])
+            packed += struct.pack(f"<{len(ids)}I", *ids)
+        return bytes(packed)
 
 
 @cache
