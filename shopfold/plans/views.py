@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopfold import tables
 from shopfold.functions import labels
+from shopfold.functions.cleaning import parse_user_id
 from shopfold.functions.cleaning import scrub_non_finite as scrub_columns
 from shopfold.operators import daily as daily_ops
 from shopfold.operators import explore, metrics, profiles, recommend, replay, segments, support
@@ -357,14 +358,17 @@ def scrub_non_finite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_profiles(spark: SparkSession, root: str, segment_id: int = 4, as_of=SERVING_DAY) -> DataFrame:
-    """Only the requested users' clicks and stored profiles are folded."""
+    """Only the requested users' clicks, contacts and stored profiles are summarised."""
     members = tables.memberships(spark, root)
     wanted = members.where(F.col("segment_id") == segment_id).select("user_id").distinct()
     clicks, prior = (
         table(spark, root).join(wanted, "user_id", "left_semi") for table in (tables.clicks, tables.prior_profiles)
     )
     clicks_side = profile_jobs.profiles_as_of(clicks, prior, _next(PRIOR_DAY), as_of)
-    support_side = support.support_profile(tables.support(spark, root), as_of)
+    contacts = tables.support(spark, root).join(
+        wanted.withColumnRenamed("user_id", "_wanted"), parse_user_id(F.col("user_id")) == F.col("_wanted"), "left_semi"
+    )
+    support_side = support.support_profile(contacts, as_of)
     return explore.lookup_profiles(join_unified(clicks_side, support_side, as_of), members, wanted)
 
 

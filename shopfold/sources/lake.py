@@ -7,8 +7,6 @@ folders before any file is opened; a day without a folder is simply empty.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,17 +66,11 @@ def scan_day(spark: SparkSession, root: str, day, schema: T.StructType | None =
 def scan_period(spark: SparkSession, root: str, start, end, schema: T.StructType | None = None) -> DataFrame:
     """Rows of an inclusive run of days, which may cross months; missing days are empty.
 
-    The predicate lists the (year, month, day) triples of the run, so every
-    conjunct is on partition columns and pruning happens at planning time.
+    The predicate reads partition columns only, so other days are pruned at planning time.
     """
     s, e = as_date(start), as_date(end)
     if e < s:
         raise ValueError(f"end {e} is before start {s}")
     lake = read_lake(spark, root, schema)
-    cond = None
-    d = s
-    while d <= e:
-        one = (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
-        cond = one if cond is None else cond | one
-        d += dt.timedelta(days=1)
-    return lake.where(cond)
+    day = F.make_date("year", "month", "day")
+    return lake.where(day.between(F.lit(s), F.lit(e)))
