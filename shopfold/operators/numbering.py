@@ -16,18 +16,24 @@ from shopfold.session import work_dir
 _ROW_BITS = 33
 
 
-def store_order(rows: DataFrame, path: str, *order: Column | str) -> None:
-    """Writes ``rows`` in the order of ``order`` to ``path``, to be read by ``read_places`` and ``read_order``."""
+def _write_rows(rows: DataFrame, path: str, *order: Column | str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The rows as written in order, and for each range its number, the rows before it and its own."""
     spark = rows.sparkSession
     numbered = rows.orderBy(*order).select(F.monotonically_increasing_id().alias("_row"), "*")
-    numbered.write.parquet(f"{path}/rows")
-    stored = spark.read.schema(numbered.schema).parquet(f"{path}/rows")
+    numbered.write.parquet(path)
+    stored = spark.read.schema(numbered.schema).parquet(path)
     counts = stored.groupBy(F.shiftright("_row", _ROW_BITS).alias("part")).count()
     ranges, before = [], 0
     for part, count in sorted(tuple(row) for row in counts.collect()):
         ranges.append((part, before, count))
         before += count
-    spark.createDataFrame(ranges, "part bigint, before bigint, n bigint").coalesce(1).write.parquet(f"{path}/ranges")
+    return stored, ranges
+
+
+def store_order(rows: DataFrame, path: str, *order: Column | str) -> None:
+    """Writes ``rows`` in the order of ``order`` to ``path``, to be read by ``read_places``."""
+    _, ranges = _write_rows(rows, f"{path}/rows", *order)
+    rows.sparkSession.createDataFrame(ranges, "part bigint, before bigint, n bigint").coalesce(1).write.parquet(f"{path}/ranges")
 
 
 def _stored(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
@@ -45,11 +51,6 @@ def _placed(rows: DataFrame, ranges: list[tuple[int, int, int]], name: str) -> D
     return rows.withColumn(name, F.col("_row") + shift).drop("_row")
 
 
-def read_order(spark: SparkSession, path: str, name: str = "position") -> DataFrame:
-    """All stored rows with their place, from 0."""
-    return _placed(*_stored(spark, path), name)
-
-
 def read_places(spark: SparkSession, path: str, skip: int, size: int, name: str = "position") -> DataFrame:
     """The ``size`` stored rows after the first ``skip``, with their place from 0."""
     rows, ranges = _stored(spark, path)
@@ -64,6 +65,4 @@ def read_places(spark: SparkSession, path: str, skip: int, size: int, name: str
 
 def number_rows(rows: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
     """``rows`` with their place, from 0, in the order of ``order``; written once to the shared folder."""
-    path = work_dir(rows.sparkSession, "numbered")
-    store_order(rows, path, *order)
-    return read_order(rows.sparkSession, path, name)
+    return _placed(*_write_rows(rows, work_dir(rows.sparkSession, "numbered"), *order), name)

@@ -210,9 +210,10 @@ def recommend_known_users(model: ALSModel, k: int = config.RECOMMENDATIONS, user
     while True:
         covered = F.col("product_block").between(first, end - 1)
         scored = _score_blocks(open_, products.where(covered), blocks.where(covered), k)
-        best = _written(_top(scored if best is None else best.union(scored), k), "best-products")
+        best = _top(scored if best is None else best.union(scored), k)
         if end >= len(norms):
             break
+        best = _written(best, "best-products")
         kth = best.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(0.0).alias("least"))
         open_ = users.join(kth, "user_id", "left").fillna(0.0, "least")
         open_ = _written(reachable_blocks(open_, blocks.where(F.col("product_block") == end)).select(open_.columns), "open-users")
