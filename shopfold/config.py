@@ -12,6 +12,7 @@ from dataclasses import dataclass
 VIEW = "view"
 CART = "cart"
 PURCHASE = "purchase"
+REMOVE = "remove_from_cart"
 
 # Label used as a preference or issue key when the category, brand or issue is missing.
 MISSING_KEY = "unknow"

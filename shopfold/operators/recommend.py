@@ -21,7 +21,7 @@ from shopfold import config
 from shopfold.functions.weights import event_weight
 from shopfold.operators.daily import rows_in_days, user_clicks
 from shopfold.operators.numbering import number_rows
-from shopfold.session import shared_dir, work_dir
+from shopfold.session import stored
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # Users, and products, in a block; a pair of blocks is scored in memory at once.
@@ -105,10 +105,7 @@ def train_recommender(
     ratings are written there first, so they are computed once.
     """
     spark = ratings.sparkSession
-    shared_dir(spark)
-    path = work_dir(spark, "ratings")
-    ratings.write.parquet(path)
-    ratings = spark.read.schema(ratings.schema).parquet(path)
+    ratings = stored(ratings, "ratings")
     if not _has_int32_ids(ratings):
         return None
     blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
@@ -213,10 +210,10 @@ def recommend_known_users(model: ALSModel, k: int = config.RECOMMENDATIONS, user
         best = _top(scored if best is None else best.union(scored), k)
         if end >= len(norms):
             break
-        best = _written(best, "best-products")
+        best = stored(best, "best-products")
         kth = best.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(0.0).alias("least"))
         open_ = users.join(kth, "user_id", "left").fillna(0.0, "least")
-        open_ = _written(reachable_blocks(open_, blocks.where(F.col("product_block") == end)).select(open_.columns), "open-users")
+        open_ = stored(reachable_blocks(open_, blocks.where(F.col("product_block") == end)).select(open_.columns), "open-users")
         if open_.isEmpty():
             break
         first, end = end, end * (GROWTH + 1)
@@ -243,12 +240,6 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
 
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
-    path = work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def all_recommendations(model: ALSModel, clicks: DataFrame, day, k: int = config.RECOMMENDATIONS) -> DataFrame:
     """Model lists for every known user plus the day's popular list for new active users."""
     known = recommend_known_users(model, k)

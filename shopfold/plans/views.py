@@ -26,13 +26,13 @@ from shopfold.functions import labels
 from shopfold.functions.cleaning import parse_user_id
 from shopfold.functions.cleaning import scrub_non_finite as scrub_columns
 from shopfold.operators import daily as daily_ops
-from shopfold.operators import explore, metrics, profiles, recommend, replay, segments, support
+from shopfold.operators import aftermath, baskets, carts, clean_events, explore, metrics, profiles, recommend, replay, segments, support
 from shopfold.operators.daily import as_date
 from shopfold.operators.unified import unified_profile as join_unified
-from shopfold.plans import profile_jobs, recommend_jobs, segment_jobs
+from shopfold.plans import churn_forecast, erasure, profile_jobs, recommend_jobs, segment_jobs
 from shopfold.schemas import DAILY_METRICS, UNIFIED_PROFILE
 from shopfold.session import work_dir
-from shopfold.sources import files, messages, snapshots
+from shopfold.sources import files, lake, messages, snapshots
 
 PRIOR_DAY = "2023-09-30"
 FIRST_DAY = "2023-10-01"
@@ -384,6 +384,52 @@ def segment_profile_page(spark: SparkSession, root: str, ids=CHOSEN_SEGMENTS, pa
     )
 
 
+# ---------------------------------------------------------------- analysis and upkeep
+
+
+def clean_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the clean clicks by date and the unusable rows to a quarantine table; returns the clean ones."""
+    clicks, out = tables.clicks(spark, root), work_dir(spark, "clean-clicks")
+    clean_events.quarantined(clicks).write.parquet(f"{out}/quarantine")
+    # Rebalancing gives each date few files, and a date with many rows several tasks.
+    dated = lake.with_date_parts(clean_events.clean_clicks(clicks)).hint("rebalance", *lake.PARTITIONS)
+    lake.write_lake(dated, f"{out}/clicks")
+    return lake.read_lake(spark, f"{out}/clicks", clicks.schema).select(*clicks.columns)
+
+
+def open_carts(spark: SparkSession, root: str) -> DataFrame:
+    return carts.open_carts(tables.clicks(spark, root))
+
+
+def bought_together(spark: SparkSession, root: str, as_of=LAST_DAY) -> DataFrame:
+    return baskets.bought_together(lifetime_profiles(spark, root, as_of))
+
+
+def support_aftermath(spark: SparkSession, root: str, start="2023-10-08", end="2023-11-23") -> DataFrame:
+    """Contacts whose week before and week after both lie within the click log."""
+    return aftermath.support_aftermath(tables.support(spark, root), tables.clicks(spark, root), start, end)
+
+
+def erase_users(spark: SparkSession, root: str, segment_id: int = 4) -> DataFrame:
+    """Erases the members of the segment that collects privacy requests from all tables."""
+    members = tables.memberships(spark, root)
+    known = {
+        tables.CLICK_LOG: tables.clicks(spark, root),
+        tables.SUPPORT_LOG: tables.support(spark, root),
+        tables.PRIOR_PROFILES: tables.prior_profiles(spark, root),
+        tables.MEMBERSHIPS: members,
+    }
+    return erasure.erase_users(known, members.where(F.col("segment_id") == segment_id), work_dir(spark, "erased"))
+
+
+def predict_churn(spark: SparkSession, root: str, as_of=SERVING_DAY) -> DataFrame:
+    """Trains on the weeks before ``as_of`` and gives each customer's chance of staying away after it."""
+    return churn_forecast.predict_churn(
+        tables.prior_profiles(spark, root), tables.clicks(spark, root), tables.support(spark, root),
+        _next(PRIOR_DAY), as_of, work_dir(spark, "churn-model"),
+    )
+
+
 # ---------------------------------------------------------------- recommendations
 
 

@@ -31,7 +31,8 @@ def test_matches_sql(spark, tables_dir, name, tmp_path):
 @pytest.mark.parametrize(
     "name",
     ["backfill_profiles", "unified_profile", "session_orders", "support_summary", "daily_user_metrics",
-     "top_issues", "flatten_preferences", "merge_preferences", "segment_daily_metrics", "user_dashboard"],
+     "top_issues", "flatten_preferences", "merge_preferences", "segment_daily_metrics", "user_dashboard",
+     "clean_clicks", "open_carts", "support_aftermath", "erase_users"],
 )
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, tmp_path):
     df = _report(spark, odd_dir, name, tmp_path)
