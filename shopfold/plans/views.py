@@ -26,12 +26,12 @@ from shopfold.functions import labels
 from shopfold.functions.cleaning import parse_user_id
 from shopfold.functions.cleaning import scrub_non_finite as scrub_columns
 from shopfold.operators import daily as daily_ops
-from shopfold.operators import aftermath, baskets, carts, clean_events, explore, metrics, profiles, recommend, replay, segments, support
+from shopfold.operators import aftermath, audience, baskets, carts, clean_events, explore, metrics, profiles, recommend, replay, segments, support
 from shopfold.operators.daily import as_date
 from shopfold.operators.unified import unified_profile as join_unified
 from shopfold.plans import churn_forecast, erasure, profile_jobs, recommend_jobs, segment_jobs
 from shopfold.schemas import DAILY_METRICS, UNIFIED_PROFILE
-from shopfold.session import work_dir
+from shopfold.session import stored, work_dir
 from shopfold.sources import files, lake, messages, snapshots
 
 PRIOR_DAY = "2023-09-30"
@@ -349,6 +349,11 @@ def audience_size(spark: SparkSession, root: str, ids=CHOSEN_SEGMENTS, size: int
     return segments.audience_size(_listed_profiles(spark, root, as_of), tables.memberships(spark, root), ids, size)
 
 
+def segment_added_reach(spark: SparkSession, root: str, ids=CHOSEN_SEGMENTS) -> DataFrame:
+    """How many more users a message to the chosen segments would reach with one further segment."""
+    return audience.added_reach(stored(audience.segment_bitmaps(tables.memberships(spark, root)), "audience"), ids)
+
+
 def segment_sizes(spark: SparkSession, root: str, as_of=SERVING_DAY, at=ASSIGN_AT) -> DataFrame:
     return segments.segment_sizes(refresh_memberships(spark, root, as_of, at), tables.segment_defs(spark, root))
 

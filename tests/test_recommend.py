@@ -1,11 +1,14 @@
 """Recommender invariants: factors, reload, training fit, exact top-k and the fallback."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shopfold import tables
 from shopfold.operators import recommend
+from shopfold.plans import recommend_jobs
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +132,17 @@ def test_lists_for_chosen_users_equal_those_of_everyone(spark, trained):
     chosen = sorted(every)[::7]
     asked = spark.createDataFrame([(u,) for u in [*chosen, -1]], "user_id long")
     assert {r["user_id"]: r["recommendations"] for r in recommend.recommend_known_users(model, users=asked).collect()} == {u: every[u] for u in chosen}
+
+
+def test_ids_beyond_32_bits_train_and_come_back(spark, tmp_path):
+    shift = 2**40
+    rows = [(dt.datetime(2023, 10, 2), "purchase" if (u + p) % 3 else "view", shift + p, -shift + u)
+            for u in range(12) for p in range(8) if (u * p) % 5]
+    clicks = spark.createDataFrame(rows, "event_time timestamp_ntz, event_type string, product_id bigint, user_id bigint")
+    path = str(tmp_path / "large-ids")
+    model = recommend_jobs.train_any_ids(clicks, "2023-10-01", "2023-10-31", path)
+    found = {r.user_id: r.recommendations for r in recommend_jobs.recommend_any_ids(spark, path, 3).collect()}
+    users, products = (sorted({row[i] for row in rows}) for i in (3, 2))
+    direct = {users[r.user_id]: [products[p] for p in r.recommendations]
+              for r in recommend.recommend_known_users(model, 3).collect()}
+    assert found == direct and set(found) == set(users)
