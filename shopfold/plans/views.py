@@ -32,7 +32,7 @@ from shopfold.operators.unified import unified_profile as join_unified
 from shopfold.plans import churn_forecast, erasure, profile_jobs, recommend_jobs, segment_jobs
 from shopfold.schemas import DAILY_METRICS, UNIFIED_PROFILE
 from shopfold.session import stored, work_dir
-from shopfold.sources import files, lake, messages, snapshots
+from shopfold.sources import files, keyed, lake, messages, snapshots
 
 PRIOR_DAY = "2023-09-30"
 FIRST_DAY = "2023-10-01"
@@ -377,6 +377,15 @@ def lookup_profiles(spark: SparkSession, root: str, segment_id: int = 4, as_of=S
     return explore.lookup_profiles(join_unified(clicks_side, support_side, as_of), members, wanted)
 
 
+def serve_profiles(spark: SparkSession, root: str, segment_id: int = 4, as_of=SERVING_DAY) -> DataFrame:
+    """The profiles of requested users from a table stored once a day for lookups, not from the logs."""
+    path = work_dir(spark, "served-profiles")
+    keyed.write_keyed(unified_profile(spark, root, as_of), path, "user_id")
+    members = tables.memberships(spark, root)
+    wanted = members.where(F.col("segment_id") == segment_id).select("user_id").distinct()
+    return explore.lookup_profiles(keyed.read_keys(wanted, path, "user_id"), members, wanted)
+
+
 def page_profiles(spark: SparkSession, root: str, page: int = 3, size: int = 10, as_of=SERVING_DAY) -> DataFrame:
     return explore.page_profiles(_listed_profiles(spark, root, as_of), page, size)
 
