@@ -94,9 +94,10 @@ def train(examples: DataFrame, path: str) -> PipelineModel | None:
     names = [c for c in examples.columns if c not in ("user_id", "churn_risk", "left")]
     steps = [VectorAssembler(inputCols=names, outputCol="features"),
              LogisticRegression(labelCol="left", regParam=0.01, maxIter=100)]
-    model = Pipeline(stages=steps).fit(examples)
-    model.write().save(path)
-    return model
+    Pipeline(stages=steps).fit(examples).write().save(path)
+    # The fitted model refers to the session through its training summary and so cannot be sent
+    # to executors once the session has observed a query; the saved one has no summary.
+    return PipelineModel.load(path)
 
 
 def predict_churn(previous: DataFrame, clicks: DataFrame, support: DataFrame, start, as_of, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shopfold import tables
@@ -144,3 +145,10 @@ def test_the_forecast_reads_nothing_of_the_future(spark, tables_dir, tmp_path):
 def test_without_any_return_everyone_is_expected_to_leave(spark, tables_dir, tmp_path):
     none = tables.clicks(spark, tables_dir).limit(0)
     assert {r.churn_probability for r in _forecast(spark, tables_dir, str(tmp_path / "a"), none).collect()} == {1.0}
+
+
+def test_forecast_works_after_the_session_observed_a_query(spark, tables_dir, tmp_path):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get == {"n": 3}
+    assert _forecast(spark, tables_dir, str(tmp_path / "model")).where("churn_probability between 0 and 1").count() > 0
