@@ -4,6 +4,7 @@ missing previous snapshot stops the job."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopfold import tables
 from shopfold.plans import daily_job
@@ -65,3 +66,15 @@ def test_a_restated_day_without_rows_becomes_empty(spark, tmp_path):
     snapshots.write_days(days(1, 2, 3), str(tmp_path), "2023-10-01", "2023-10-03")
     snapshots.write_days(days(1), str(tmp_path), "2023-10-01", "2023-10-02")
     assert [snapshots.read_snapshot(spark, str(tmp_path), f"2023-10-0{d}").count() for d in (1, 2, 3)] == [1, 0, 1]
+
+
+def test_a_run_of_days_is_written_compactly_and_without_a_sort(spark, tmp_path, monkeypatch):
+    key, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(key))), write(self, path)))
+    before = spark.conf.get(key)
+    rows = spark.range(0, 610, 1, 1).selectExpr("id", "date_add(date'2023-10-01', int(id % 61)) as update_day")
+    snapshots.write_days(rows, str(tmp_path), "2023-10-01", "2023-11-30")
+    # With as many open files as days, Spark adds no sort by day, which would spill.
+    assert len(seen) == 1 and seen[0] >= 61 and spark.conf.get(key) == before
+    assert len(list(tmp_path.glob("update_day=*/*.zstd.parquet"))) == 61
+    assert snapshots.read_snapshot(spark, str(tmp_path), "2023-11-30").count() == 10
