@@ -1,6 +1,7 @@
 """Hand-worked profile cases and the equality of the one-pass backfill with daily steps."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shopfold.functions.labels import churn_risk_label
 from shopfold.operators import daily, profiles
 from shopfold.plans import profile_jobs, views
 from shopfold.schemas import CLICK_PROFILE, CLICKS
+from shopfold.session import shared_dir
 from shopfold.sources import snapshots
 from tests.sqlcheck import norm
 
@@ -260,6 +262,18 @@ def test_restating_late_clicks_equals_a_full_backfill(spark, tables_dir, tmp_pat
     assert early == {p: p.stat().st_mtime_ns for p in (tmp_path / "stored" / "update_day=2023-10-03").iterdir()}
 
 
+def test_restating_stores_only_figures_besides_the_snapshots(spark, clicks, tmp_path):
+    root = str(tmp_path)
+    snapshots.write_snapshot(spark.createDataFrame([], CLICK_PROFILE), root, "2023-12-31")
+    profile_jobs.backfill(clicks.where("event_id <> 8"), root, "2024-01-01", "2024-01-02", from_root=True)
+    work = Path(shared_dir(spark).removeprefix("file:")) / "shopfold"
+    known = set(work.glob("*"))
+    report = profile_jobs.restate(clicks, clicks.where("event_id = 8"), root, "2024-01-01", "2024-01-02").collect()
+    assert [(r.user_id, r.visits_before, r.visits_after) for r in report] == [(1, 1, 2)]
+    kept = [set(spark.read.parquet(str(folder)).columns) for folder in set(work.glob("*")) - known]
+    assert kept and not any("purchase_history" in columns for columns in kept)
+
+
 def test_restating_without_late_clicks_changes_nothing(spark, tables_dir, tmp_path):
     clicks = tables.clicks(spark, tables_dir)
     assert profile_jobs.restate(clicks, clicks.limit(0), str(tmp_path), "2023-10-01", "2023-10-09").collect() == []
