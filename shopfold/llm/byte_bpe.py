@@ -21,6 +21,11 @@ from shopfold.llm.common import Memo, chunks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Each byte as one letter from U+0100 on, which no rule of the model touches.
 _LETTER = {byte: 0x100 + byte for byte in range(256)}
+#: A byte that no UTF-8 text holds stands between pre-tokens, and becomes a space, which is unknown to the model.
+_BETWEEN = b"\xff"
+_LETTER_OR_SPACE = _LETTER | {0xFF: " "}
+#: Chunks merged at once. The model's queue grows with what it is given, so more would take longer.
+_AT_ONCE = 256
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 
 
@@ -71,26 +76,40 @@ class ByteBPE:
     """Encodes and decodes texts; ids travel as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pieces = ranks, sorted(ranks, key=ranks.get)
+        self.ranks, self.pieces = ranks, np.array(sorted(ranks, key=ranks.get), dtype=object)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(ranks))
         self.split = regex.compile(PATTERN).findall
-        self.memo = Memo(lambda words: self._encode_chunks([" " + w for w in words]))
+        # A word stands for its chunk without the space before it. Only the first chunk has none, and is given one.
+        self.memo = Memo(lambda words: self._encode_chunks([w[1:] if w.startswith(" ") else " " + w for w in words]))
 
     def _encode_chunks(self, new: list[str]) -> Iterator[bytes]:
-        """A pre-token that is a piece as a whole keeps its id; the model merges the others."""
-        tokens = [[t.encode() for t in self.split(chunk)] for chunk in new]
-        open_ = [t for chunk in tokens for t in chunk if t not in self.ranks]
-        merged = iter(self.model.encode([_letters(t) for t in open_], num_threads=1))
-        for chunk in tokens:
-            ids = [i for t in chunk for i in ((self.ranks[t],) if t in self.ranks else next(merged))]
-            yield struct.pack(f"<{len(ids)}I", *ids)
+        for at in range(0, len(new), _AT_ONCE):
+            tokens = [self.split(chunk) for chunk in new[at : at + _AT_ONCE]]
+            ids, ends = self._merge([t.encode() for chunk in tokens for t in chunk])
+            ends = ends[np.cumsum([0, *map(len, tokens)])].tolist()
+            yield from map(ids.__getitem__, map(slice, ends[:-1], ends[1:]))
+
+    def _merge(self, tokens: list[bytes]) -> tuple[bytes, np.ndarray]:
+        """Ids of all pre-tokens, and the bytes at which those of each end, after a 0.
+
+        A pre-token that is a piece as a whole keeps its id; the model merges the others, all in one text.
+        """
+        ids = np.array([self.ranks.get(t, -1) for t in tokens], dtype=np.int64)
+        open_ = b"".join([t + _BETWEEN for t in tokens if t not in self.ranks])
+        merged = np.array(self.model.encode(open_.decode("latin-1").translate(_LETTER_OR_SPACE)), dtype=np.int64)
+        between = merged == len(self.ranks)
+        sizes = np.ones(len(ids), dtype=np.int64)
+        sizes[ids < 0] = np.diff(np.flatnonzero(between), prepend=-1) - 1
+        ids = np.repeat(ids, sizes)
+        ids[ids < 0] = merged[~between]
+        return ids.astype("<u4").tobytes(), 4 * np.r_[0, np.cumsum(sizes)]
 
     def encode(self, text: str) -> bytes:
         first, rest = chunks(text)
-        return b"".join([*self._encode_chunks([first]), *self.memo.values_of(rest)])
+        return b"".join(self.memo.values_of([" " + first, *rest]))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        return b"".join(self.pieces[np.frombuffer(ids, dtype="<u4")].tolist())
 
 
 @cache

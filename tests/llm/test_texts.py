@@ -3,6 +3,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -42,6 +43,25 @@ def test_both_encoders_match_the_tokenizer_library(ranks):
     check()
 
 
+def test_new_words_are_merged_together(ranks, monkeypatch):
+    text = " ".join(f"Xq{k}zv,'s\x1c{k}é" for k in range(300))  # made up, so that no word is a piece
+    codec, given = ByteBPE(ranks), []
+    merge = codec.model.encode
+    monkeypatch.setattr(codec, "model", SimpleNamespace(encode=lambda letters: given.append(letters) or merge(letters)))
+    for _ in range(2):  # the second time all words are known
+        assert codec.encode(text) == np.array(library(ranks)(text), dtype="<u4").tobytes()
+    assert len(given) == 2 and all(isinstance(letters, str) for letters in given)
+
+
+def test_piece_that_no_merge_reaches_keeps_its_id():
+    ranks = {bytes([k]): k for k in range(256)} | {b"abc": 256, b" abc": 257}
+    texts = ["", " ", "abc", "abcd abc", "abc  abc abc\n", " abc abc", "é abc's"]
+    codec = ByteBPE(ranks)
+    for text in texts:
+        ids = codec.encode(text)
+        assert ids == np.array(library(ranks)(text), dtype="<u4").tobytes() and codec.decode(ids) == text.encode()
+
+
 def test_round_trip_of_odd_texts(documents, ranks):
     encode = library(ranks)
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
