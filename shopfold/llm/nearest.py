op11_nearest_vectors: verify the vectors of a tree in few steps

Symptom: Python workers spent most of the query's time searching trees, in many short steps for each query vector.
Evidence: Over 0.02 GB the query took 1920 CPU seconds a GB, 1085 of them in Python; the two search stages took 43 of 91 task seconds. Each of up to 32 buckets of a tree was opened, measured and merged on its own, and the random directions were drawn anew for every query vector.
Fix: One pass measures a whole tree, and its vectors are verified in the same order as before, but in steps that double in size. The directions are drawn once in a process. Only the best of a step are merged into the answer.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 423 -> 364 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8932 -> 3335 s, shuffle 4.16 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 385 -> 135 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 332 -> 292 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from functools import cache
 from math import exp, factorial
 
 import numpy as np
@@ -50,6 +51,7 @@ def _limit() -> float:
     return high
 
 
+@cache
 def directions(length: int) -> np.ndarray:
     return np.random.default_rng(11).normal(size=(length, DIMENSIONS))
 
@@ -121,29 +123,37 @@ class Tree:
         point = vector @ directions(len(vector))
         edges = (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(axis=1)
         order = np.argsort(edges)
-        edges = np.r_[edges[order], np.inf]
-        scores, ids = np.zeros(0), np.zeros(0, dtype=np.int64)
-        waiting, far = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for k, bucket in enumerate(order.tolist()):
-            if min(far.min(initial=np.inf), edges[k]) > limit * apart + _SLACK:
-                break
-            start, end = self.ends[bucket], self.ends[bucket + 1]
-            waiting = np.r_[waiting, start:end]
-            far = np.r_[far, ((self.points[start:end] - point) ** 2).sum(axis=1)]
-            ready = far <= edges[k + 1]  # no bucket that is still closed holds a nearer one
-            now = waiting[ready & (far <= limit * apart + _SLACK)]
-            waiting, far = waiting[~ready], far[~ready]
-            found = np.einsum("ij,j->i", self.vectors[now], vector)
-            better = 2 - 2 * found <= apart + _SLACK
-            if not better.any():
-                continue
-            own = [self.ids[place] for place in now[better]]
-            scores = np.r_[scores, np.repeat(found[better], [len(x) for x in own])]
-            ids = np.concatenate([ids, *own])
-            best = np.lexsort([ids, -scores])[:most]
-            scores, ids = scores[best], ids[best]
-            if len(ids) == most:
-                apart = min(apart, max(0.0, 2 - 2 * scores[-1]))
+        far = ((self.points - point) ** 2).sum(axis=1)
+        # A vector's turn comes with the last bucket that is opened before all that are still closed lie further away.
+        opened = np.empty_like(order)
+        opened[order] = np.arange(len(order))
+        left = np.flatnonzero(far <= limit * apart + _SLACK)
+        turn = np.searchsorted(edges[order[1:]], far[left])
+        turn = np.maximum(turn, np.repeat(opened, np.diff(self.ends))[left])
+        by_turn = np.argsort(turn, kind="stable")
+        left, turn = left[by_turn], turn[by_turn]
+        scores, ids, size = np.zeros(0), np.zeros(0, dtype=np.int64), BUCKET
+        while len(left):
+            end = np.searchsorted(turn, turn[min(size, len(turn)) - 1], "right")
+            found = np.einsum("ij,j->i", self.vectors[left[:end]], vector)
+            better = np.flatnonzero(2 - 2 * found <= apart + _SLACK)
+            for own in np.split(better, np.flatnonzero(np.diff(turn[better])) + 1):
+                # Earlier turns may have brought the best nearer.
+                own = own[(far[left[own]] <= limit * apart + _SLACK) & (2 - 2 * found[own] <= apart + _SLACK)]
+                if not len(own):
+                    continue
+                if len(own) > most:  # the best of this turn, and those that are as good as the last of them
+                    own = own[found[own] >= np.partition(found[own], -most)[-most]]
+                own_ids = [self.ids[place] for place in left[own]]
+                scores = np.r_[scores, np.repeat(found[own], [len(x) for x in own_ids])]
+                ids = np.concatenate([ids, *own_ids])
+                best = np.lexsort([ids, -scores])[:most]
+                scores, ids = scores[best], ids[best]
+                if len(ids) == most:
+                    apart = min(apart, max(0.0, 2 - 2 * scores[-1]))
+            left, turn, size = left[end:], turn[end:], 2 * size
+            near = far[left] <= limit * apart + _SLACK
+            left, turn = left[near], turn[near]
         return scores, ids
 
 

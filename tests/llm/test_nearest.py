@@ -72,3 +72,23 @@ def test_search_stops_before_all_vectors_are_verified():
     scores, ids = tree.nearest(vectors[7], 6, 4.0, 29.6)
     assert ids[0] == 7 and set(ids.tolist()) <= set(range(100)) and sum(seen) < 1500
     assert abs(chi_square(26.296) - 0.95) < 1e-4  # of the usual tables, for 16 degrees of freedom
+
+
+def test_vectors_are_verified_in_few_steps():
+    vectors = np.random.default_rng(3).normal(size=(8000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tree = Tree(vectors, [[k, k + 8000] for k in range(8000)])
+    steps = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, key):
+            steps.append(np.size(key))
+            return np.asarray(self)[key]
+
+    tree.vectors = tree.vectors.view(Watched)
+    for query in range(0, 8000, 1000):
+        steps.clear()
+        scores, ids = tree.nearest(vectors[query], 5, 4.0, 29.6)
+        assert len(steps) <= 6  # each takes twice as many as the one before
+        best = np.argsort(-(vectors @ vectors[query]))[:3]
+        assert ids.tolist() == [k for near in best.tolist() for k in (near, near + 8000)][:5] and scores[0] == scores[1] > scores[2]
