op1_embedding_cover_tree: compare vectors by few large products

Symptom: Building trees and comparing them with each other took most of the query's time in Python.
Evidence: Over 0.02 GB the query took 1522 CPU seconds a GB, 862 of them in Python; 40 of 74 task seconds were in the two stages that build and compare trees. Covering took one pass over all vectors per centre, and comparing roots several passes over all pairs to work out how near they must be.
Fix: Covering multiplies 64 vectors at once with those that follow. The radii are part of the product of the roots, so that one comparison with zero is left.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 368 -> 330 s, shuffle 0.58 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6870 -> 4795 s, shuffle 37.26 -> 37.28 GB, spill 35.24 -> 34.28 GB, read 3.03 -> 3.03 GB, longest task 217 -> 150 s, peak JVM execution memory of a task 1946 -> 2550 MB; with hot keys, at 0.6 GB of input CPU 311 -> 295 s, shuffle 0.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -32,10 +32,12 @@ def cover(vectors: np.ndarray, radius: float) -> np.ndarray:
     """Greedy cover: for each vector, the position of a centre within ``radius`` of it."""
     centre = np.full(len(vectors), -1)
     nearest = 1 - radius * radius / 2
-    for k in range(len(vectors)):
-        if centre[k] < 0:
-            centre[(centre < 0) & (vectors @ vectors[k] >= nearest)] = k
-            centre[k] = k
+    for at in range(0, len(vectors), 64):
+        open_, rest = at + np.flatnonzero(centre[at : at + 64] < 0), centre[at:]
+        for k, near in zip(open_.tolist(), vectors[open_] @ vectors[at:].T >= nearest):
+            if centre[k] < 0:
+                rest[near & (rest < 0)] = k
+                centre[k] = k
     return centre
 
 
@@ -130,13 +132,14 @@ class Links:
 def traverse(left: Tree, right: Tree, limit: float) -> Links:
     """All links between two trees, level by level."""
     links = Links(left, right)
-    single = left.vectors.astype(np.float32), right.vectors.astype(np.float32)
-    centres = single[1][right.starts[0]]
-    for at in range(0, len(left.starts[0]), 512):
-        a = np.arange(at, min(at + 512, len(left.starts[0])))
-        reach = (limit + 1e-3 + left.radii[0][a, None] + right.radii[0]).astype(np.float32)
-        near = single[0][left.starts[0][a]] @ centres.T >= 1 - reach * reach / 2
-        _descend(left, right, limit, links, 0, *(x + y for x, y in zip(np.nonzero(near), (at, 0))))
+    # x and y, with radii r and s, are near if xy >= 1 - (limit + r + s)^2 / 2. With r for limit + r,
+    # that is xy + rs + (r^2 / 2 - 1) + s^2 / 2 >= 0, a single product of longer vectors.
+    r, s = limit + 1e-3 + left.radii[0], right.radii[0]
+    longer = np.c_[left.vectors[left.starts[0]], r, r * r / 2 - 1, np.ones_like(r)].astype(np.float32)
+    others = np.c_[right.vectors[right.starts[0]], s, np.ones_like(s), s * s / 2].astype(np.float32).T
+    for at in range(0, len(longer), 512):
+        near = np.flatnonzero(longer[at : at + 512] @ others >= 0)
+        _descend(left, right, limit, links, 0, at + near // len(s), near % len(s))
     return links
 
 

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from shopfold.llm import simhash
+from shopfold.llm import cover_tree, simhash
 from shopfold.llm.common import prepare
 from shopfold.llm.components import connected_components
 from shopfold.llm.cover_tree import embedding_links
@@ -123,3 +123,23 @@ def test_embedding_links_match_all_pairs(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_links(vectors).collect()}
     assert found == {k: (n, wanted[k], wanted[k] == k) for k, n in zip(ids, links)}
     assert embedding_links(vectors.limit(0)).collect() == []
+
+
+def test_cover_compares_vectors_in_blocks():
+    vectors = np.random.default_rng(4).normal(size=(1000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    products = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            products.append(len(self))
+            return np.asarray(self) @ np.asarray(other)
+
+    for radius in (0.5, 0.9, 1.2):
+        expected = np.full(1000, -1)
+        for k in range(1000):
+            if expected[k] < 0:
+                expected[(expected < 0) & (np.einsum("ij,j->i", vectors, vectors[k]) >= 1 - radius**2 / 2)] = k
+        products.clear()
+        assert np.array_equal(cover_tree.cover(vectors.view(Counted), radius), expected)
+        assert len(products) <= 16
