op11_nearest_vectors: group equal vectors by a hash before the array

Symptom: Finding equal vectors cost more JVM time than any other step of the query.
Evidence: The two stages that sort and number equal vectors took 9.4 CPU seconds over 0.02 GB. Their only sort key was the array itself, which is slow to compare.
Fix: A hash of the vector stands before it in the keys of the window and of the join with the distinct vectors, so few arrays are compared.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 423 -> 364 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8932 -> 3335 s, shuffle 4.16 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 385 -> 135 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 332 -> 292 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfold.session import configure, work_dir
 
@@ -32,6 +33,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """``rows`` with a hash of their ``vector``, to stand before it in the keys of joins and windows.
+
+    Spark sorts by such keys, and comparing numbers first leaves few arrays to compare.
+    """
+    return rows.withColumn("hash", F.xxhash64("vector"))
+
+
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfold.llm.common import staged
+from shopfold.llm.common import hashed, staged
 
 #: Directions of the projection; even, which gives the chi-square distribution a closed form.
 DIMENSIONS = 16
@@ -187,7 +187,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return good.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
 
 
-def _first(rows: DataFrame, key: str, order: list[Column], most: int) -> DataFrame:
+def _first(rows: DataFrame, key: str | list[str], order: list[Column], most: int) -> DataFrame:
     """The first ``most`` rows of each key, with their rank; tasks cut their own rows before the shuffle."""
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("rank") <= most)
 
@@ -205,10 +205,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     good = staged(_usable(vectors, id_col, vector_col), "vectors")
     asked = vectors.where(is_query).select(F.col(id_col).cast("long").alias("id"))
     # Equal vectors are indexed once, with as many ids as an answer can hold.
-    few = _first(good, "vector", [F.col("id")], k + 1)
+    few = _first(hashed(good), ["hash", "vector"], [F.col("id")], k + 1)
     classes = few.groupBy("vector").agg(F.min("id").alias("query"), F.array_sort(F.collect_list("id")).alias("ids"))
     classes = staged(classes, "distinct-vectors")
-    queries = staged(good.join(asked, "id", "left_semi").join(classes.drop("ids"), "vector").select("id", "query"), "queries")
+    queries = staged(hashed(good.join(asked, "id", "left_semi")).join(hashed(classes.drop("ids")), ["hash", "vector"]).select("id", "query"), "queries")
     found = _nearest_of_classes(classes, classes.join(queries.select("query"), "query", "left_semi").drop("ids"), k + 1)
     answers = queries.join(found, "query").where(queries["id"] != found["found"])
     answers = answers.select(queries["id"].alias("query_id"), "found", "score")

@@ -4,12 +4,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopfold.llm import cover_tree, simhash
 from shopfold.llm.common import prepare
 from shopfold.llm.components import connected_components
 from shopfold.llm.cover_tree import embedding_links
 from shopfold.llm.exact_dedup import exact_duplicates
+from shopfold.llm.nearest import nearest_vectors
 from shopfold.llm.simhash import fingerprint, golay_keys, near_duplicates
 
 
@@ -143,3 +145,12 @@ def test_cover_compares_vectors_in_blocks():
         products.clear()
         assert np.array_equal(cover_tree.cover(vectors.view(Counted), radius), expected)
         assert len(products) <= 16
+
+
+def test_vectors_that_differ_in_the_sign_of_zero_are_equal(spark):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [-0.0, 1.0]), (4, [1.0, -0.0]), (5, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links(vectors).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5)}
+    near = nearest_vectors(vectors, F.col("vec_id") == 3, k=2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in near] == [(1, 1.0), (2, 1.0)]
