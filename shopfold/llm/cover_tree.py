op1_embedding_cover_tree: join equal vectors by a hash before the array

Symptom: Handing the links back to all rows with the same vector took the most JVM time of the query.
Evidence: Over 0.02 GB that join took 5 of about 14 JVM seconds. Both sides were sorted by the array alone, which is slow to compare.
Fix: A hash of the vector is the first join key, so few arrays are compared.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 368 -> 330 s, shuffle 0.58 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6870 -> 4795 s, shuffle 37.26 -> 37.28 GB, spill 35.24 -> 34.28 GB, read 3.03 -> 3.03 GB, longest task 217 -> 150 s, peak JVM execution memory of a task 1946 -> 2550 MB; with hot keys, at 0.6 GB of input CPU 311 -> 295 s, shuffle 0.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfold.llm.common import staged
+from shopfold.llm.common import hashed, staged
 from shopfold.llm.components import connected_components
 
 #: Vectors in a tree; each is built in one task and compared with others as a whole.
@@ -249,7 +249,7 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         named = classes.join(direct, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
         # a class is linked with itself too, so its own row is taken off
         named = named.select("vector", (F.col("links") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-        alone = alone.union(good.join(named, "vector").select("id", "n_links", "component_id"))
+        alone = alone.union(hashed(good).join(hashed(named), ["hash", "vector"]).select("id", "n_links", "component_id"))
     return alone.select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 

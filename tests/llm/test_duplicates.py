@@ -154,3 +154,14 @@ def test_vectors_that_differ_in_the_sign_of_zero_are_equal(spark):
     assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5)}
     near = nearest_vectors(vectors, F.col("vec_id") == 3, k=2).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in near] == [(1, 1.0), (2, 1.0)]
+
+
+def test_equal_vectors_are_sorted_by_their_hash_first(spark, capsys):
+    vectors = spark.createDataFrame([(k, [k % 7 + 1.0, 1.0]) for k in range(50)], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        embedding_links(vectors).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line and "vector" in line]
+    assert joins and all("SortMergeJoin [hash#" in line for line in joins)
